@@ -81,3 +81,64 @@ def validate_sales_export(raw: DataFrame) -> DataFrame:
     return raw.select(
         "line_no", "source_file", F.array_compact(F.array(*errors)).alias("problems")
     ).where(F.size("problems") > 0)
+
+
+# Reference SQL (DuckDB, over the landed ``sales_export`` table): the typed
+# lines of ``conform_sales``, including the text fields for the quarantine.
+TYPED_LINES_SQL = r"""
+SELECT line_no, source_file, invoice_no, stock_code, description, quantity_text, invoice_date,
+       price_text, customer_id, country, store_id,
+       TRY_CAST(NULLIF(regexp_extract(quantity_text, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS quantity,
+       TRY_CAST(NULLIF(regexp_extract(price_text,
+                '^\s*([+-]?([0-9]+(\.[0-9]{1,4})?|\.[0-9]{1,4}))\s*$', 1), '') AS DECIMAL(18,4)) AS unit_price,
+       CASE WHEN regexp_matches(invoice_date, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4}) [0-9]{1,2}:[0-9]{2}$')
+                 AND TRY_CAST(dp.h AS INTEGER) < 24 AND TRY_CAST(dp.mi AS INTEGER) < 60
+            THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00',
+                     CASE WHEN length(dp.y) = 4 THEN TRY_CAST(dp.y AS INTEGER)
+                          WHEN TRY_CAST(dp.y AS INTEGER) < 50 THEN 2000 + TRY_CAST(dp.y AS INTEGER)
+                          ELSE 1900 + TRY_CAST(dp.y AS INTEGER) END,
+                     TRY_CAST(dp.m AS INTEGER), TRY_CAST(dp.d AS INTEGER),
+                     TRY_CAST(dp.h AS INTEGER), TRY_CAST(dp.mi AS INTEGER)) AS TIMESTAMP)
+       END AS invoice_ts
+FROM (
+    SELECT line_no, source_file, invoice_no, stock_code, description, quantity AS quantity_text,
+           invoice_date, unit_price AS price_text, customer_id, country, store_id,
+           regexp_extract(invoice_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4}) ([0-9]{1,2}):([0-9]{2})$',
+                          ['m', 'd', 'y', 'h', 'mi']) AS dp
+    FROM sales_export
+)
+"""
+
+# Reference SQL: conform_sales.
+CONFORM_SALES_SQL = f"""
+SELECT line_no, invoice_no, stock_code, description, quantity, invoice_ts, unit_price,
+       customer_id, country, store_id,
+       list_filter([CASE WHEN quantity_text IS NOT NULL AND quantity IS NULL THEN 'quantity' END,
+                    CASE WHEN invoice_date IS NOT NULL AND invoice_ts IS NULL THEN 'invoice_date' END,
+                    CASE WHEN price_text IS NOT NULL AND unit_price IS NULL THEN 'unit_price' END],
+                   lambda x: x IS NOT NULL) AS parse_errors
+FROM ({TYPED_LINES_SQL})
+"""
+
+# Reference SQL: parse_invoice_dates.
+PARSE_INVOICE_DATES_SQL = f"SELECT line_no, invoice_date, invoice_ts FROM ({TYPED_LINES_SQL})"
+
+# Reference SQL: shift_dates with days = 2435 and sentinels on.
+SHIFT_DATES_SQL = f"""
+SELECT line_no, invoice_ts,
+       coalesce(invoice_ts + INTERVAL 2435 DAY, TIMESTAMP '1970-01-01 00:00:00') AS shifted_ts
+FROM ({TYPED_LINES_SQL})
+"""
+
+# Reference SQL: validate_sales_export.
+VALIDATE_SALES_EXPORT_SQL = f"""
+SELECT line_no, source_file, problems FROM (
+    SELECT line_no, source_file,
+           list_filter([CASE WHEN quantity_text IS NOT NULL AND quantity IS NULL THEN 'quantity' END,
+                        CASE WHEN invoice_date IS NOT NULL AND invoice_ts IS NULL THEN 'invoice_date' END,
+                        CASE WHEN price_text IS NOT NULL AND unit_price IS NULL THEN 'unit_price' END,
+                        CASE WHEN invoice_no IS NULL THEN 'invoice_no' END],
+                       lambda x: x IS NOT NULL) AS problems
+    FROM ({TYPED_LINES_SQL})
+) WHERE len(problems) > 0
+"""

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tillsight.functions.formatting import lat_lon_text
 from tillsight.functions.geohash import geohash
 from tillsight.functions.parsing import parse_coordinate
-from tillsight.operators.merchants import merchant_struct, postal_prefix
-from tillsight.schemas import MERCHANT_STRUCT
+from tillsight.operators.invoices import ROLLUP_INVOICES_SQL
+from tillsight.operators.merchants import MERCHANTS_SQL, merchant_struct, postal_prefix
 
 # Above this many rows a dimension is left to the planner instead of being
 # broadcast outright.
@@ -148,7 +148,6 @@ def geohash_grid(points: DataFrame, precision: int = 3, count_name: str = "point
 
 __all__ = [
     "BROADCAST_ROW_LIMIT",
-    "MERCHANT_STRUCT",
     "broadcast_if_small",
     "enrich_merchants",
     "filter_bounding_box",
@@ -163,3 +162,57 @@ __all__ = [
     "postal_centroids",
     "store_locations",
 ]
+
+
+# Reference SQL (DuckDB, over the landed tables).
+POSTAL_CENTROIDS_SQL = r"""
+SELECT code AS postal_prefix,
+       CASE WHEN regexp_matches(lat_text, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+            THEN TRY_CAST(lat_text AS DOUBLE) END AS lat,
+       CASE WHEN regexp_matches(lon_text, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+            THEN TRY_CAST(lon_text AS DOUBLE) END AS lon
+FROM (SELECT line_no, code,
+             regexp_replace(lat, '^\s+|\s+$', '', 'g') AS lat_text,
+             regexp_replace(lon, '^\s+|\s+$', '', 'g') AS lon_text
+      FROM postal_codes WHERE code IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY line_no DESC) = 1
+"""
+
+
+LOCATED_INVOICES_SQL = f"""
+SELECT i.*,
+       CASE WHEN m.store_id IS NOT NULL THEN
+            {{'street': m.street, 'city': m.city, 'state': m.state, 'postal_code': m.postal_code,
+              'name': m.name, 'category': m.category, 'category_code': m.category_code}} END AS merchant,
+       split_part(m.postal_code, '-', 1) AS postal_prefix, c.lat, c.lon
+FROM ({ROLLUP_INVOICES_SQL}) AS i
+LEFT JOIN ({MERCHANTS_SQL}) AS m ON i.store_id = m.store_id
+LEFT JOIN ({POSTAL_CENTROIDS_SQL}) AS c ON c.postal_prefix = split_part(m.postal_code, '-', 1)
+"""
+
+ENRICH_MERCHANTS_SQL = f"SELECT invoice_no, store_id, merchant FROM ({LOCATED_INVOICES_SQL})"
+
+GEOCODE_INVOICES_SQL = f"SELECT invoice_no, postal_prefix, lat, lon FROM ({LOCATED_INVOICES_SQL})"
+
+GEOCODE_MISS_REASONS_SQL = f"""
+SELECT reason, count(*) AS invoices FROM (
+    SELECT CASE WHEN store_id IS NULL THEN 'no_store'
+                WHEN merchant IS NULL THEN 'unknown_store'
+                WHEN merchant.postal_code IS NULL THEN 'no_postal_code'
+                WHEN lat IS NULL OR lon IS NULL THEN 'unknown_postal_code'
+                ELSE 'located' END AS reason
+    FROM ({LOCATED_INVOICES_SQL})
+) GROUP BY reason
+"""
+
+FORMAT_LOCATIONS_SQL = f"""
+SELECT invoice_no,
+       CASE WHEN lat IS NOT NULL AND lon IS NOT NULL
+            THEN CAST(lat AS VARCHAR) || ',' || CAST(lon AS VARCHAR) END AS location
+FROM ({LOCATED_INVOICES_SQL})
+"""
+
+FILTER_BOUNDING_BOX_SQL = f"""
+SELECT invoice_no, postal_prefix, lat, lon FROM ({LOCATED_INVOICES_SQL})
+WHERE lat BETWEEN 30 AND 45 AND lon BETWEEN -100 AND -70
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.conform import TYPED_LINES_SQL
 from tillsight.schemas import MONEY
 
 INVOICE_COLUMNS = [
@@ -112,3 +113,40 @@ def product_lines(lines: DataFrame) -> DataFrame:
         "country",
         line_total().alias("total_price"),
     )
+
+
+# Reference SQL (DuckDB): invoices as rollup_invoices builds them.
+ROLLUP_INVOICES_SQL = f"""
+SELECT invoice_no,
+       coalesce(list(description ORDER BY line_no) FILTER (WHERE description IS NOT NULL), []::VARCHAR[]) AS items,
+       coalesce(list(stock_code ORDER BY line_no) FILTER (WHERE stock_code IS NOT NULL), []::VARCHAR[]) AS stock_codes,
+       arg_min_null(country, line_no) AS country,
+       arg_min_null(customer_id, line_no) AS customer_id,
+       arg_min_null(invoice_ts, line_no) AS invoice_ts,
+       CAST(sum(unit_price * quantity) AS DECIMAL(38,4)) AS total_price,
+       arg_min_null(store_id, line_no) AS store_id
+FROM ({TYPED_LINES_SQL})
+GROUP BY invoice_no
+"""
+
+# Reference SQL: invoice_baskets.
+INVOICE_BASKETS_SQL = f"SELECT invoice_no, items, stock_codes FROM ({ROLLUP_INVOICES_SQL})"
+
+# Reference SQL: invoice_headers.
+INVOICE_HEADERS_SQL = (
+    f"SELECT invoice_no, country, customer_id, invoice_ts, store_id FROM ({ROLLUP_INVOICES_SQL})"
+)
+
+# Reference SQL: invoice_totals.
+INVOICE_TOTALS_SQL = f"""
+SELECT invoice_no, count(*) AS lines, CAST(sum(unit_price * quantity) AS DECIMAL(38,4)) AS total_price
+FROM ({TYPED_LINES_SQL})
+GROUP BY invoice_no
+"""
+
+# Reference SQL: product lines as import_product_lines stores them.
+PRODUCT_LINES_SQL = f"""
+SELECT line_no, invoice_no, stock_code, description AS item, quantity, invoice_ts, unit_price,
+       customer_id, country, CAST(unit_price * quantity AS DECIMAL(38,4)) AS total_price
+FROM ({TYPED_LINES_SQL})
+"""

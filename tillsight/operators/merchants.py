@@ -128,3 +128,43 @@ def merchant_lookup_requests(lines: DataFrame, responses: DataFrame) -> DataFram
     answered = usable_responses(responses).select("store_id").distinct()
     missing = stores.join(answered, "store_id", "left_anti")
     return missing.select("store_id", lookup_request(F.col("store_id")).alias("request"))
+
+
+# Reference SQL (DuckDB, over the landed ``merchant_responses`` table).
+USABLE_RESPONSES_SQL = """
+SELECT store_id, fetched_at, body,
+       json_extract(matches, '$[0].responseValues') AS first_values
+FROM (SELECT store_id, fetched_at, body,
+             CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                  THEN json_extract(body, '$.merchantSearchServiceResponse.response') END AS matches
+      FROM merchant_responses)
+WHERE json_type(matches) = 'ARRAY' AND json_array_length(matches) >= 1
+"""
+
+MERCHANTS_SQL = f"""
+SELECT store_id,
+       json_extract_string(first_values, '$.merchantStreetAddress') AS street,
+       json_extract_string(first_values, '$.merchantCity') AS city,
+       json_extract_string(first_values, '$.merchantState') AS state,
+       json_extract_string(first_values, '$.merchantPostalCode') AS postal_code,
+       json_extract_string(first_values, '$.visaMerchantName') AS name,
+       json_extract_string(first_values, '$.merchantCategoryCodeDesc[0]') AS category,
+       json_extract_string(first_values, '$.primaryMerchantCategoryCode') AS category_code
+FROM ({USABLE_RESPONSES_SQL})
+QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY fetched_at DESC, body DESC) = 1
+"""
+
+MERCHANT_ATTRIBUTE_MAPS_SQL = f"""
+SELECT store_id, map_from_entries(list_filter([
+           {{'key': 'merchantStreetAddress', 'value': street}},
+           {{'key': 'merchantCity', 'value': city}},
+           {{'key': 'merchantState', 'value': state}},
+           {{'key': 'merchantPostalCode', 'value': postal_code}},
+           {{'key': 'visaMerchantName', 'value': name}},
+           {{'key': 'merchantCategoryCodeDesc', 'value': category}},
+           {{'key': 'primaryMerchantCategoryCode', 'value': category_code}}],
+           lambda e: e.value IS NOT NULL)) AS attributes
+FROM ({MERCHANTS_SQL})
+"""
+
+POSTAL_PREFIXES_SQL = f"SELECT store_id, split_part(postal_code, '-', 1) AS postal_prefix FROM ({MERCHANTS_SQL})"

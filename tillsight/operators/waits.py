@@ -72,3 +72,45 @@ def average_wait_from_sums(sums: DataFrame, size: int = 5) -> DataFrame:
 def average_wait(samples: DataFrame, size: int = 5) -> DataFrame:
     """The ``size`` queues with the highest mean wait; queues with no wait sort last."""
     return average_wait_from_sums(wait_sums(samples), size)
+
+
+# Reference SQL (DuckDB, over the landed ``queue_polls`` table).
+QUEUE_ENTRIES_SQL = r"""
+SELECT poll_id, polled_at, CAST(i AS BIGINT) AS position,
+       json_extract_string(entries[i + 1], '$.name') AS name,
+       json_extract_string(entries[i + 1], '$.waitTime') AS wait_text
+FROM (SELECT poll_id, polled_at,
+             CASE WHEN json_valid(body)
+                  THEN TRY_CAST(json_extract(body, '$.responseData.merchantList') AS JSON[]) END AS entries
+      FROM queue_polls) AS p,
+     unnest(range(coalesce(len(entries), 0))) AS t(i)
+"""
+
+WAIT_SAMPLES_SQL = rf"""
+SELECT name,
+       TRY_CAST(trunc(TRY_CAST(NULLIF(regexp_extract(wait_text,
+           '^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1), '') AS DECIMAL(38,18))) AS BIGINT) AS wait,
+       polled_at
+FROM ({QUEUE_ENTRIES_SQL})
+"""
+
+_BAND_SQL = """CASE WHEN {v} IS NULL THEN NULL
+     WHEN {v} >= 0 AND {v} < 300 THEN 'green'
+     WHEN {v} >= 300 AND {v} < 500 THEN 'yellow'
+     WHEN {v} >= 500 AND {v} < 700 THEN 'red'
+     ELSE 'out_of_range' END"""
+
+BAND_VALUES_SQL = f"""
+SELECT name, wait, polled_at, {_BAND_SQL.format(v='wait')} AS band FROM ({WAIT_SAMPLES_SQL})
+"""
+
+AVERAGE_WAIT_SQL = f"""
+SELECT name, avg_wait, {_BAND_SQL.format(v='avg_wait')} AS band FROM (
+    SELECT name, CAST(avg(wait) AS DOUBLE) AS avg_wait FROM ({WAIT_SAMPLES_SQL})
+    WHERE name IS NOT NULL GROUP BY name
+) ORDER BY avg_wait DESC NULLS LAST, name LIMIT 5
+"""
+
+WAIT_DOCUMENTS_SQL = f"""
+SELECT name, wait, epoch_ms(polled_at) AS timestamp FROM ({WAIT_SAMPLES_SQL})
+"""
