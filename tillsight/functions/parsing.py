@@ -68,26 +68,22 @@ def parse_invoice_date(c: Column | str, pivot_year: int = 50) -> Column:
 
     A two-digit year ``yy`` is ``20yy`` below ``pivot_year`` and ``19yy``
     otherwise.  Impossible dates, other layouts and trailing text give NULL.
+    The layout is checked by one regular expression; the fields are then cut
+    out with plain string functions.
     """
     text = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, US_DATETIME_PATTERN, i)
-
-    month, day, year, hour, minute = (part(i) for i in range(1, 6))
-    year_num = year.cast("int")
+    date_part = F.substring_index(text, " ", 1)
+    time_part = F.substring_index(text, " ", -1)
+    month = F.substring_index(date_part, "/", 1).cast("int")
+    day = F.substring_index(F.substring_index(date_part, "/", 2), "/", -1).cast("int")
+    year_text = F.substring_index(date_part, "/", -1)
+    year_num = year_text.cast("int")
     full_year = (
-        F.when(F.length(year) == 4, year_num)
+        F.when(F.length(year_text) == 4, year_num)
         .when(year_num < pivot_year, year_num + 2000)
         .otherwise(year_num + 1900)
     )
-    ts = F.try_make_timestamp(
-        full_year,
-        month.cast("int"),
-        day.cast("int"),
-        hour.cast("int"),
-        minute.cast("int"),
-        F.lit(0),
-        F.lit("UTC"),
-    )
+    hour = F.substring_index(time_part, ":", 1).cast("int")
+    minute = F.substring_index(time_part, ":", -1).cast("int")
+    ts = F.try_make_timestamp(full_year, month, day, hour, minute, F.lit(0), F.lit("UTC"))
     return F.when(text.rlike(US_DATETIME_PATTERN), ts)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import utc_day, utc_day_start, utc_week_start
 from tillsight.schemas import MONEY
+from tillsight.session import checkpoint_root
 
 # Terms longer than this form no bucket, as in the search index's keyword fields.
 KEYWORD_MAX_LENGTH = 256
@@ -128,18 +129,39 @@ def significant_terms(df: DataFrame, array_col: str, term: str, foreground: Colu
     With F and B the numbers of foreground and of all rows (counted before
     looking at terms), f = fg_count / F and b = bg_count / B, the score is
     ``(f - b) * f / b``; terms need ``fg_count >= min_count`` and ``f > b``.
-    F and B are scalar subqueries, so no row is joined to them.
+
+    One aggregation counts every term and, under an extra marker entry that
+    each row carries once, the rows themselves.  Its result (one row per
+    term) is checkpointed in the session's checkpoint folder, F and B are read
+    off it, and the scores follow without a second pass over ``df``.
     """
-    flagged = df.select(F.coalesce(foreground, F.lit(False)).alias("_fg"), array_col)
-    totals = flagged.agg(F.count_if("_fg").alias("fg"), F.count(F.lit(1)).alias("bg"))
-    fg_total = totals.select("fg").scalar()
-    bg_total = totals.select("bg").scalar()
-    counts = explode_terms(flagged, array_col, term, keep=["_fg"]).groupBy(term).agg(
-        F.count_if("_fg").alias("fg_count"), F.count(F.lit(1)).alias("bg_count")
+    checkpoint_root(df.sparkSession)
+    marker = F.struct(F.lit(True).alias("_all"), F.lit(None).cast("string").alias("_term"))
+    entries = F.transform(
+        F.array_distinct(array_col),
+        lambda t: F.struct(F.lit(False).alias("_all"), t.alias("_term")),
+    )
+    flagged = df.select(
+        F.coalesce(foreground, F.lit(False)).alias("_fg"),
+        F.explode(F.concat(F.array(marker), entries)).alias("_e"),
+    ).select("_fg", F.col("_e")["_all"].alias("_all"), F.col("_e")["_term"].alias(term))
+    counted = (
+        flagged.where(F.col("_all") | keyword_ok(term))
+        .groupBy("_all", term)
+        .agg(F.count_if("_fg").alias("fg_count"), F.count(F.lit(1)).alias("bg_count"))
+        .checkpoint()
     )
-    f = F.col("fg_count") / fg_total
-    b = F.col("bg_count") / bg_total
-    scored = counts.where((F.col("fg_count") >= min_count) & (fg_total > 0)).select(
+    totals = counted.where(F.col("_all")).select("fg_count", "bg_count").first()
+    fg_total = totals["fg_count"] if totals else 0
+    bg_total = totals["bg_count"] if totals else 0
+    terms = counted.where(~F.col("_all")).select(term, "fg_count", "bg_count")
+    if fg_total == 0:
+        return terms.select(term, "fg_count", "bg_count", F.lit(None).cast("double").alias("score")).where(
+            F.lit(False)
+        )
+    f = F.col("fg_count") / F.lit(float(fg_total))
+    b = F.col("bg_count") / F.lit(float(bg_total))
+    scored = terms.where(F.col("fg_count") >= min_count).select(
         term, "fg_count", "bg_count", f.alias("_f"), b.alias("_b")
     )
     scored = scored.where(F.col("_f") > F.col("_b")).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import SECONDS_PER_DAY
@@ -17,30 +17,40 @@ def conform_sales(raw: DataFrame, order_col: str = "line_no") -> DataFrame:
     fields are copied unchanged.  ``order_col`` (``line_no`` for the landed
     table, ``line_seq`` for CSV) is kept as the line's place.
     """
-    quantity = parse_whole_number("quantity")
-    unit_price = parse_price("unit_price")
-    invoice_ts = parse_invoice_date("invoice_date")
-    failed = [
-        F.when(F.col("quantity").isNotNull() & quantity.isNull(), F.lit("quantity")),
-        F.when(F.col("invoice_date").isNotNull() & invoice_ts.isNull(), F.lit("invoice_date")),
-        F.when(F.col("unit_price").isNotNull() & unit_price.isNull(), F.lit("unit_price")),
-    ]
     has_store = "store_id" in raw.columns
-    return raw.select(
+    typed = raw.select(
         F.col(order_col),
         "invoice_no",
         "stock_code",
         "description",
-        quantity.alias("quantity"),
-        invoice_ts.alias("invoice_ts"),
-        unit_price.alias("unit_price"),
+        parse_whole_number("quantity").alias("quantity"),
+        parse_invoice_date("invoice_date").alias("invoice_ts"),
+        parse_price("unit_price").alias("unit_price"),
         "customer_id",
         "country",
         *(["store_id"] if has_store else []),
-        F.array_compact(F.array(*failed)).alias("parse_errors"),
+        F.col("quantity").alias("_quantity_text"),
+        F.col("invoice_date").alias("_date_text"),
+        F.col("unit_price").alias("_price_text"),
+    )
+    # A second projection over the typed columns, so each field is parsed once.
+    failed = [
+        (F.col("_quantity_text").isNotNull() & F.col("quantity").isNull(), "quantity"),
+        (F.col("_date_text").isNotNull() & F.col("invoice_ts").isNull(), "invoice_date"),
+        (F.col("_price_text").isNotNull() & F.col("unit_price").isNull(), "unit_price"),
+    ]
+    return typed.select(
+        *[c for c in typed.columns if not c.startswith("_")],
+        problem_list(failed).alias("parse_errors"),
     )
 
 
+def problem_list(checks: list[tuple[Column, str]]) -> Column:
+    """The names whose check holds, in order, as ARRAY<STRING> (generated code, no lambdas)."""
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(cond, F.array(F.lit(name))).otherwise(empty) for cond, name in checks])
+
+
 def parse_invoice_dates(raw: DataFrame) -> DataFrame:
     """line_no, the invoice_date text and its parsed ``invoice_ts``."""
     return raw.select("line_no", "invoice_date", parse_invoice_date("invoice_date").alias("invoice_ts"))
@@ -69,18 +79,15 @@ def validate_sales_export(raw: DataFrame) -> DataFrame:
     when it is missing.  A NULL field is not a parse problem; repeated lines
     are reported each time.
     """
-    errors = [
-        F.when(F.col("quantity").isNotNull() & parse_whole_number("quantity").isNull(), F.lit("quantity")),
-        F.when(
-            F.col("invoice_date").isNotNull() & parse_invoice_date("invoice_date").isNull(),
-            F.lit("invoice_date"),
-        ),
-        F.when(F.col("unit_price").isNotNull() & parse_price("unit_price").isNull(), F.lit("unit_price")),
-        F.when(F.col("invoice_no").isNull(), F.lit("invoice_no")),
+    checks = [
+        (F.col("quantity").isNotNull() & parse_whole_number("quantity").isNull(), "quantity"),
+        (F.col("invoice_date").isNotNull() & parse_invoice_date("invoice_date").isNull(), "invoice_date"),
+        (F.col("unit_price").isNotNull() & parse_price("unit_price").isNull(), "unit_price"),
+        (F.col("invoice_no").isNull(), "invoice_no"),
     ]
-    return raw.select(
-        "line_no", "source_file", F.array_compact(F.array(*errors)).alias("problems")
-    ).where(F.size("problems") > 0)
+    return raw.select("line_no", "source_file", problem_list(checks).alias("problems")).where(
+        F.size("problems") > 0
+    )
 
 
 # Reference SQL (DuckDB, over the landed ``sales_export`` table): the typed

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.parsing import parse_invoice_date, parse_price, parse_whole_number
 from tillsight.operators.conform import TYPED_LINES_SQL
 from tillsight.schemas import MONEY
 
@@ -76,6 +77,44 @@ def rollup_invoices(lines: DataFrame, order_col: str = "line_no") -> DataFrame:
     )
 
 
+def rollup_export_lines(raw: DataFrame, order_col: str = "line_no") -> DataFrame:
+    """``rollup_invoices`` straight from raw export text, typing only what it keeps.
+
+    Quantities and prices are typed per line for the totals; the invoice
+    date is kept as text through the aggregation and parsed once per
+    invoice, from its first line, instead of once per line.  The result
+    equals ``rollup_invoices(conform_sales(raw))``.
+    """
+    lines = raw.select(
+        F.col(order_col),
+        "invoice_no",
+        "stock_code",
+        "description",
+        parse_whole_number("quantity").alias("quantity"),
+        parse_price("unit_price").alias("unit_price"),
+        "country",
+        "customer_id",
+        "invoice_date",
+        "store_id",
+    )
+    head = F.min_by(F.struct("country", "customer_id", "invoice_date", "store_id"), F.col(order_col))
+    rolled = lines.groupBy("invoice_no").agg(
+        _basket_agg(order_col).alias("_basket"),
+        head.alias("_head"),
+        _total_agg().alias("total_price"),
+    )
+    return rolled.select(
+        "invoice_no",
+        _basket_field(F.col("_basket"), "description").alias("items"),
+        _basket_field(F.col("_basket"), "stock_code").alias("stock_codes"),
+        F.col("_head")["country"].alias("country"),
+        F.col("_head")["customer_id"].alias("customer_id"),
+        parse_invoice_date(F.col("_head")["invoice_date"]).alias("invoice_ts"),
+        "total_price",
+        F.col("_head")["store_id"].alias("store_id"),
+    )
+
+
 def invoice_baskets(lines: DataFrame, order_col: str = "line_no") -> DataFrame:
     """invoice_no, items and stock_codes, in line order, repeats kept, NULLs dropped."""
     rolled = lines.groupBy("invoice_no").agg(_basket_agg(order_col).alias("_basket"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.calendar import week_start_day
 from tillsight.operators.aggregations import keyword_ok, top_k
 from tillsight.operators.invoices import PRODUCT_LINES_SQL
+from tillsight.session import checkpoint_root
 
 
 def _slope(n_points: Column, sum_xy: Column, sum_y: Column) -> Column:
@@ -57,23 +58,42 @@ def customer_pareto(invoices: DataFrame, size: int = 20) -> DataFrame:
 def product_trend_direction(product_lines: DataFrame, flat_band: float = 0.01) -> DataFrame:
     """Each item's least-squares slope of weekly line counts, labelled up, down or flat.
 
+    Runs one job to aggregate and checkpoint the per-item sums (one row per
+    item) in the session's checkpoint folder.
+
     The weeks W run from the first to the last week holding any dated line of
     a bucketable item; an item's missing weeks count as 0.  The slope is NULL
     when W has one week; ``direction`` is up above ``flat_band``, down below
     ``-flat_band`` and flat otherwise.
     """
     dated = product_lines.where(keyword_ok("item") & F.col("invoice_ts").isNotNull())
-    weekly = dated.groupBy("item", week_start_day("invoice_ts").alias("_week")).agg(
+    weekly = dated.groupBy("item", (week_start_day("invoice_ts") / 7).cast("bigint").alias("_week")).agg(
         F.count(F.lit(1)).alias("_lines")
     )
-    first_week = weekly.agg(F.min("_week")).scalar()
-    last_week = weekly.agg(F.max("_week")).scalar()
-    n_weeks = ((last_week - first_week) / 7 + 1).cast("bigint")
-    per_item = weekly.groupBy("item").agg(
-        F.sum("_lines").alias("lines"),
-        F.sum(((F.col("_week") - first_week) / 7).cast("bigint") * F.col("_lines")).alias("_sum_xy"),
+    # One row per item with sums over absolute week numbers, checkpointed:
+    # W's bounds are read off this small table and the shift to W's first
+    # week is applied per item, so the lines are aggregated only once.
+    checkpoint_root(product_lines.sparkSession)
+    per_item = (
+        weekly.groupBy("item")
+        .agg(
+            F.sum("_lines").alias("lines"),
+            F.sum(F.col("_week") * F.col("_lines")).alias("_sum_wy"),
+            F.min("_week").alias("_first"),
+            F.max("_week").alias("_last"),
+        )
+        .checkpoint()
     )
-    slope = _slope(n_weeks, F.col("_sum_xy"), F.col("lines"))
+    bounds = per_item.agg(F.min("_first").alias("first"), F.max("_last").alias("last")).first()
+    if bounds["first"] is None:
+        return per_item.select(
+            "item", F.lit(None).cast("bigint").alias("weeks"), "lines",
+            F.lit(None).cast("double").alias("slope"), F.lit(None).cast("string").alias("direction"),
+        )
+    first_week = F.lit(bounds["first"]).cast("bigint")
+    n_weeks = F.lit(bounds["last"] - bounds["first"] + 1).cast("bigint")
+    sum_xy = F.col("_sum_wy") - first_week * F.col("lines")
+    slope = _slope(n_weeks, sum_xy, F.col("lines"))
     return per_item.select(
         "item",
         n_weeks.alias("weeks"),

@@ -19,7 +19,7 @@ from tillsight.operators import geo as geo_sql
 from tillsight.operators import invoices as invoices_sql
 from tillsight.operators.conform import conform_sales, validate_sales_export
 from tillsight.operators.geo import locate_invoices, postal_centroids, store_locations
-from tillsight.operators.invoices import INVOICE_COLUMNS, product_lines, rollup_invoices
+from tillsight.operators.invoices import INVOICE_COLUMNS, product_lines, rollup_export_lines
 from tillsight.operators.merchants import parse_merchants
 from tillsight.sources.files import read_postal_file, read_sales_csv
 from tillsight.sources.sinks import write_table
@@ -64,7 +64,7 @@ def read_postal_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 def build_invoices(raw_lines: DataFrame, merchants: DataFrame, centroids: DataFrame) -> DataFrame:
     """Typed, rolled-up invoices with merchant details and coordinates."""
-    invoices = rollup_invoices(conform_sales(raw_lines))
+    invoices = rollup_export_lines(raw_lines)
     located = locate_invoices(invoices, store_locations(merchants, centroids))
     return located.select(*LOCATED_INVOICE_COLUMNS)
 

@@ -85,9 +85,10 @@ def abnormal_product_trends(invoices: DataFrame, start: TimeBound = None, end: T
     foreground and the result is empty.
     """
     if start is None and end is None:
-        foreground = F.lit(False)
-    else:
-        foreground = in_time_range("invoice_ts", start, end)
+        return invoices.sparkSession.createDataFrame(
+            [], "item string, fg_count bigint, bg_count bigint, score double"
+        )
+    foreground = in_time_range("invoice_ts", start, end)
     return significant_terms(invoices, "items", "item", foreground, size, min_count)
 
 

@@ -18,7 +18,7 @@ from tillsight.operators.trends import customer_pareto, product_trend_direction
 from tillsight.plans import dashboard as dashboard_plan
 from tillsight.plans import exports, imports, reports
 from tillsight.plans.upsert import upsert_invoice_batches, upserted_invoices
-from tillsight.session import ensure_utc, job_folder
+from tillsight.session import ensure_utc, job_folder, store_for_reuse
 from tillsight.sources.tables import Tables
 
 # Parameters of the report instances.
@@ -48,7 +48,7 @@ class Workspace:
 
     @cached_property
     def invoices(self) -> DataFrame:
-        return invoices.rollup_invoices(self.lines)
+        return invoices.rollup_export_lines(self.raw_lines)
 
     @cached_property
     def product_lines(self) -> DataFrame:
@@ -346,7 +346,10 @@ def run_product_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
-    return dashboard_plan.dashboard(ws.invoices, ws.product_lines, ws.located, ws.samples)
+    # The invoice roll-up feeds eight panels: store it once.  Product lines
+    # are a projection of the scan, cheaper to recompute than to store.
+    located = store_for_reuse(ws.located, "dashboard_invoices")
+    return dashboard_plan.dashboard(located, ws.product_lines, located, ws.samples)
 
 
 # Further reports --------------------------------------------------------------

@@ -72,3 +72,16 @@ def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; report buckets are UTC calendar units."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def store_for_reuse(df, name: str):
+    """Write ``df`` as Parquet in a new job folder and return the stored table.
+
+    Several reports over one derived table then read the stored columns they
+    need instead of each recomputing the derivation, and the stored table
+    survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -32,9 +32,29 @@ def _by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def read_sales_export(spark: SparkSession, path: str) -> DataFrame:
-    """The landed sales export: line_no, source_file and the nine text fields."""
-    return _by_position(spark.read.parquet(path), schemas.SALES_EXPORT_SCHEMA)
+def spread_narrow_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when its scan has fewer splits than the shuffle width.
+
+    A few large files (or row groups) give fewer scan tasks than there are
+    cores, and typing the text then runs on a few cores.  Spreading such a
+    scan by ``key`` costs one shuffle that a later grouping by ``key``
+    reuses.  A scan that already has enough splits, as any large input
+    does, is returned unchanged, so big inputs get no extra shuffle.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() >= width:
+        return df
+    return df.repartition(width, key)
+
+
+def read_sales_export(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """The landed sales export: line_no, source_file and the nine text fields.
+
+    With ``spread``, a scan narrower than the shuffle width is spread by
+    invoice number (see ``spread_narrow_scan``).
+    """
+    df = _by_position(spark.read.parquet(path), schemas.SALES_EXPORT_SCHEMA)
+    return spread_narrow_scan(df, "invoice_no") if spread else df
 
 
 def read_merchant_response_table(spark: SparkSession, path: str) -> DataFrame:
