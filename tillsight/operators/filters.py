@@ -33,22 +33,54 @@ def _instant(value: dt.datetime | str) -> Column:
     return F.lit(utc_instant(value))
 
 
-def in_time_range(col: str, start: TimeBound = None, end: TimeBound = None) -> Column:
-    """``start <= col < end``, either bound optional; NULL never passes a bound."""
+def time_range_condition(col: str, start: TimeBound = None, end: TimeBound = None) -> Column:
+    """``start <= col < end`` as a filter predicate (NULL for a NULL time)."""
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col(col) >= _instant(start))
     if end is not None:
         cond = cond & (F.col(col) < _instant(end))
-    return F.coalesce(cond, F.lit(False))
+    return cond
+
+
+def in_time_range(col: str, start: TimeBound = None, end: TimeBound = None) -> Column:
+    """``start <= col < end``, either bound optional, as a flag; NULL never passes a bound."""
+    return F.coalesce(time_range_condition(col, start, end), F.lit(False))
+
+
+# Stored tables carry this yyyymm partition column of their time column.
+MONTH_COLUMN = "month"
+
+
+def _month_number(value: dt.datetime) -> int:
+    return value.year * 100 + value.month
+
+
+def month_bounds(start: TimeBound = None, end: TimeBound = None) -> Column:
+    """The yyyymm months that can hold instants of [start, end)."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(MONTH_COLUMN) >= _month_number(utc_instant(start)))
+    if end is not None:
+        last = utc_instant(end) - dt.timedelta(microseconds=1)
+        cond = cond & (F.col(MONTH_COLUMN) <= _month_number(last))
+    return cond
 
 
 def filter_time_range(df: DataFrame, col: str = "invoice_ts", start: TimeBound = None,
                       end: TimeBound = None) -> DataFrame:
-    """Rows with ``col`` in the half-open range [start, end)."""
+    """Rows with ``col`` in the half-open range [start, end).
+
+    On a stored table partitioned by ``month`` the months outside the range
+    are pruned as well, so only their folders are read.
+    """
     if start is None and end is None:
         return df
-    return df.where(in_time_range(col, start, end))
+    # A plain predicate (no coalesce) so the bounds reach the Parquet scan.
+    cond = time_range_condition(col, start, end)
+    if MONTH_COLUMN in df.columns:
+        cond = month_bounds(start, end) & cond
+    return df.where(cond)
 
 
 def has_term(col: str, values: Sequence[str], is_array: bool) -> Column:

@@ -120,20 +120,29 @@ def format_locations(located: DataFrame) -> DataFrame:
     return located.select("invoice_no", lat_lon_text("lat", "lon").alias("location"))
 
 
-def in_bounding_box(south: float, west: float, north: float, east: float,
-                    lat: str = "lat", lon: str = "lon") -> Column:
-    """Inclusive viewport test; ``west > east`` means the box crosses the antimeridian."""
+def bounding_box_condition(south: float, west: float, north: float, east: float,
+                           lat: str = "lat", lon: str = "lon") -> Column:
+    """Inclusive viewport predicate; ``west > east`` means the box crosses the antimeridian."""
     lat_ok = F.col(lat).between(south, north)
     if west <= east:
         lon_ok = F.col(lon).between(west, east)
     else:
         lon_ok = (F.col(lon) >= west) | (F.col(lon) <= east)
-    return F.coalesce(lat_ok & lon_ok, F.lit(False))
+    return lat_ok & lon_ok
+
+
+def in_bounding_box(south: float, west: float, north: float, east: float,
+                    lat: str = "lat", lon: str = "lon") -> Column:
+    """The viewport test as a flag; NULL coordinates are outside."""
+    return F.coalesce(bounding_box_condition(south, west, north, east, lat, lon), F.lit(False))
 
 
 def filter_bounding_box(df: DataFrame, south: float, west: float, north: float, east: float) -> DataFrame:
-    """Rows whose (lat, lon) lies inside the viewport; NULL coordinates never pass."""
-    return df.where(in_bounding_box(south, west, north, east))
+    """Rows whose (lat, lon) lies inside the viewport; NULL coordinates never pass.
+
+    A plain predicate, so over a stored table the bounds reach the scan.
+    """
+    return df.where(bounding_box_condition(south, west, north, east))
 
 
 def geohash_grid(points: DataFrame, precision: int = 3, count_name: str = "points") -> DataFrame:

@@ -76,7 +76,7 @@ def import_sales_invoices(spark: SparkSession, sales_path: str, responses_path:
     merchants = parse_merchants(read_merchant_response_table(spark, responses_path))
     centroids = postal_centroids(read_postal_lines(spark, postal_path, postal_format))
     invoices = build_invoices(read_sales(spark, sales_path, sales_format), merchants, centroids)
-    write_table(invoices.withColumn(MONTH_COLUMN, month_of("invoice_ts")), out_path, mode)
+    write_table(invoices.withColumn(MONTH_COLUMN, month_of("invoice_ts")), out_path, mode, [MONTH_COLUMN])
 
 
 def import_product_lines(spark: SparkSession, sales_path: str, out_path: str, mode: str = "append",
@@ -84,7 +84,7 @@ def import_product_lines(spark: SparkSession, sales_path: str, out_path: str, mo
     """Read the first eight export fields, type them, add line totals, store them."""
     raw = read_sales(spark, sales_path, sales_format, with_store=False)
     lines = product_lines(conform_sales(raw))
-    write_table(lines.withColumn(MONTH_COLUMN, month_of("invoice_ts")), out_path, mode)
+    write_table(lines.withColumn(MONTH_COLUMN, month_of("invoice_ts")), out_path, mode, [MONTH_COLUMN])
 
 
 def refresh_merchant_dimension(spark: SparkSession, responses_path: str, out_path: str) -> None:
