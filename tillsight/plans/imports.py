@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.calendar import utc_day
 from tillsight.operators import geo as geo_sql
 from tillsight.operators import invoices as invoices_sql
 from tillsight.operators.conform import conform_sales, validate_sales_export
@@ -36,7 +37,9 @@ MONTH_COLUMN = "month"
 
 
 def month_of(ts: str) -> F.Column:
-    return (F.year(ts) * 100 + F.month(ts)).cast("int")
+    """The UTC yyyymm month of an instant, whatever the session time zone."""
+    day = utc_day(ts)
+    return (F.year(day) * 100 + F.month(day)).cast("int")
 
 
 def read_sales(spark: SparkSession, path: str, fmt: str = "parquet", with_store: bool = True) -> DataFrame:

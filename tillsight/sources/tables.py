@@ -42,7 +42,12 @@ def spread_narrow_scan(df: DataFrame, key: str) -> DataFrame:
     does, is returned unchanged, so big inputs get no extra shuffle.
     """
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if df.rdd.getNumPartitions() >= width:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (remote clients) keep the scan as it is.
+        return df
+    if splits >= width:
         return df
     return df.repartition(width, key)
 
