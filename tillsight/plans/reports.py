@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import utc_day
 from tillsight.operators import conform as conform_sql
+from tillsight.operators import geo as geo_sql
 from tillsight.operators import invoices as invoices_sql
+from tillsight.operators import waits as waits_sql
 from tillsight.operators.aggregations import (
     date_histogram,
     global_metric,
@@ -267,6 +269,58 @@ __all__ = [
 ]
 
 
+
+def store_revenue_by_month(located: DataFrame) -> DataFrame:
+    """Per store and UTC month: invoices, returns and exact revenue, with the merchant name.
+
+    Invoices without a store or a date form no row; returns are invoices
+    whose number starts with ``C``.
+    """
+    dated = located.where(F.col("store_id").isNotNull() & F.col("invoice_ts").isNotNull())
+    return dated.groupBy(
+        "store_id", F.trunc(utc_day("invoice_ts"), "month").alias("month")
+    ).agg(
+        F.max(F.col("merchant")["name"]).alias("name"),
+        _count().alias("invoices"),
+        F.count_if(F.col("invoice_no").startswith("C")).alias("returns"),
+        money_sum("total_price").alias("revenue"),
+    ).select("store_id", "month", "name", "invoices", "returns", "revenue")
+
+
+def return_rate_by_product(product_lines: DataFrame) -> DataFrame:
+    """Per item: units sold, units returned and the share of sold units that came back.
+
+    Sold units are the positive quantities; returned units the negated
+    negative quantities.  The rate is NULL when nothing was sold.
+    """
+    q = F.col("quantity")
+    per_item = (
+        product_lines.where(keyword_ok("item"))
+        .groupBy("item")
+        .agg(
+            F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("units_sold"),
+            F.coalesce(F.sum(F.when(q < 0, -q)), F.lit(0)).cast("bigint").alias("units_returned"),
+        )
+    )
+    return per_item.select(
+        "item", "units_sold", "units_returned",
+        F.when(F.col("units_sold") > 0, F.col("units_returned") / F.col("units_sold")).alias("return_rate"),
+    )
+
+
+def wait_by_hour_of_day(samples: DataFrame) -> DataFrame:
+    """Per named queue and UTC hour of day (0-23): samples with a wait and their mean."""
+    hour = (F.pmod(F.unix_seconds("polled_at"), F.lit(86400)) / 3600).cast("int")
+    return (
+        samples.where(F.col("name").isNotNull() & F.col("wait").isNotNull())
+        .groupBy("name", hour.alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("samples"),
+            (F.sum(F.col("wait").cast("decimal(38,0)")).cast("double") / F.count(F.lit(1))).alias("avg_wait"),
+        )
+    )
+
+
 # Reference SQL (DuckDB, over the landed tables registered as views) ---------
 #
 # Each constant states what its report returns, independently of the
@@ -475,3 +529,29 @@ FORECAST_REVENUE_BY_COUNTRY_SQL = _REPORT_TABLES + """
 SELECT fit.country, bounds.d0 + CAST(h AS INTEGER) AS day, a + b * h AS forecast
 FROM fit JOIN bounds USING (country), generate_series(n + 1, n + 30) AS t(h)
 """
+
+
+STORE_REVENUE_BY_MONTH_SQL = f"""
+WITH located AS ({geo_sql.LOCATED_INVOICES_SQL})
+SELECT store_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month, max(merchant.name) AS name,
+       count(*) AS invoices, count(*) FILTER (WHERE starts_with(invoice_no, 'C')) AS returns,
+       {_money('total_price')} AS revenue
+FROM located WHERE store_id IS NOT NULL AND invoice_ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+RETURN_RATE_BY_PRODUCT_SQL = _REPORT_TABLES + f"""
+SELECT item, units_sold, units_returned,
+       CASE WHEN units_sold > 0 THEN units_returned / units_sold::DOUBLE END AS return_rate
+FROM (SELECT item,
+             CAST(coalesce(sum(quantity) FILTER (WHERE quantity > 0), 0) AS BIGINT) AS units_sold,
+             CAST(coalesce(sum(-quantity) FILTER (WHERE quantity < 0), 0) AS BIGINT) AS units_returned
+      FROM product_lines WHERE {_keyword('item')} GROUP BY item)
+"""
+
+WAIT_BY_HOUR_OF_DAY_SQL = f"""
+SELECT name, CAST(hour(polled_at) AS INTEGER) AS hour, count(*) AS samples, CAST(avg(wait) AS DOUBLE) AS avg_wait
+FROM ({waits_sql.WAIT_SAMPLES_SQL})
+WHERE name IS NOT NULL AND wait IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -390,4 +390,16 @@ def run_popular_products_in_range(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def run_store_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.store_revenue_by_month(Workspace(spark, tables_dir).located)
+
+
+def run_return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.return_rate_by_product(Workspace(spark, tables_dir).product_lines)
+
+
+def run_wait_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.wait_by_hour_of_day(Workspace(spark, tables_dir).samples)
+
+
 __all__ = [name for name in dir() if name.startswith("run_")] + ["Workspace"]
