@@ -194,3 +194,27 @@ def test_plans_stay_on_the_jvm(spark, tables_dir):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     located_plan = ws.located._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in located_plan or "BroadcastExchange" in located_plan
+
+
+def test_interrupted_merge_is_redone_without_deleting(spark, tmp_path):
+    from tillsight.operators.geo import postal_centroids, store_locations
+    from tillsight.operators.merchants import parse_merchants
+    from tillsight.plans.upsert import merge_batch
+    from tillsight.sources.tables import read_merchant_response_table, read_postal_code_table
+
+    paths = _small_tables(spark, tmp_path)
+    table = tmp_path / "invoices"
+    args = (spark, paths["sales_export"], paths["merchant_responses"], paths["postal_codes"], str(table))
+    upsert_invoice_batches(*args, max_batches=1)
+    # A run that stops after writing the second file's segment but before its log record.
+    stores = store_locations(parse_merchants(read_merchant_response_table(spark, paths["merchant_responses"])),
+                             postal_centroids(read_postal_code_table(spark, paths["postal_codes"])))
+    raw = spark.read.parquet(paths["sales_export"])
+    orphan = merge_batch(spark, raw.where(F.col("source_file") == "shop/2023-02.csv"), stores, str(table), 1,
+                         merged_files(spark, str(table)))
+    assert upsert_invoice_batches(*args) == ["shop/2023-02.csv", "shop/corrections.csv"]
+    assert (table / "segments" / "batch=1" / f"attempt={orphan}").exists()
+    full = str(tmp_path / "full")
+    imports.import_sales_invoices(*args[:4], full, mode="overwrite")
+    expected = spark.read.parquet(full).select(*imports.LOCATED_INVOICE_COLUMNS)
+    assert_same_rows(rows_of_spark(upserted_invoices(spark, str(table))), rows_of_spark(expected), "redone")
