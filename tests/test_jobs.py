@@ -16,6 +16,7 @@ from tillsight.plans import dashboard as dashboard_plan
 from tillsight.plans import imports, reports, runs
 from tillsight.plans.upsert import merged_files, upsert_invoice_batches, upserted_invoices
 from tillsight.streaming.waits import (
+    current_panel,
     ingest_wait_stream,
     live_average_wait,
     read_poll_stream,
@@ -70,8 +71,8 @@ def test_live_average_equals_batch_and_resumes(spark, tmp_path):
                                         trigger="availableNow"), 300)
     batch = average_wait(wait_samples(spark.read.schema(
         "poll_id bigint, polled_at timestamp, landed_at timestamp, body string").json(str(landing))))
-    assert_same_rows(rows_of_spark(spark.read.parquet(panel)), rows_of_spark(batch), "live average")
-    got = {r.name: r.avg_wait for r in spark.read.parquet(panel).collect()}
+    assert_same_rows(rows_of_spark(current_panel(spark, panel)), rows_of_spark(batch), "live average")
+    got = {r.name: r.avg_wait for r in current_panel(spark, panel).collect()}
     assert got["North"] == pytest.approx(1000 / 3)
 
 

@@ -73,7 +73,7 @@ DOCUMENT_BUILDERS = {
 }
 
 
-def export_documents(df: DataFrame, kind: str, path: str, mode: str = "overwrite", **options: str) -> None:
+def export_documents(df: DataFrame, kind: str, path: str, mode: str = "errorifexists", **options: str) -> None:
     """Write ``df`` (invoices, product_lines or wait_samples) as JSON-lines documents."""
     build, _ = DOCUMENT_BUILDERS[kind]
     write_json_lines(build(df), path, mode, **options)

@@ -13,6 +13,8 @@ or repeated, as in the batch panel.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,10 +61,12 @@ def ingest_wait_stream(polls: DataFrame, sink: str, checkpoint: str,
 
 def live_average_wait(polls: DataFrame, panel_path: str, checkpoint: str, size: int = 5,
                       trigger: str | None = POLL_INTERVAL) -> StreamingQuery:
-    """Keep the ``size`` queues with the longest average wait current in ``panel_path``.
+    """Keep the ``size`` queues with the longest average wait current under ``panel_path``.
 
     State is one exact sum and one count per queue name.  After each trigger
-    the complete top ``size`` replaces the panel table.
+    the complete top ``size`` is written to a new folder
+    ``trigger=<batch id>/attempt=<id>``; ``current_panel`` reads the latest.
+    Earlier panels are left in place, never deleted.
     """
     samples = wait_samples(polls).where(F.col("name").isNotNull())
     sums = samples.groupBy("name").agg(
@@ -71,7 +75,8 @@ def live_average_wait(polls: DataFrame, panel_path: str, checkpoint: str, size:
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        average_wait_from_sums(batch, size).write.mode("overwrite").parquet(panel_path)
+        folder = f"{panel_path}/trigger={batch_id}/attempt=r{uuid.uuid4().hex[:12]}"
+        average_wait_from_sums(batch, size).write.parquet(folder)
 
     return (
         sums.writeStream.outputMode("complete")
@@ -82,6 +87,15 @@ def live_average_wait(polls: DataFrame, panel_path: str, checkpoint: str, size:
     )
 
 
+def current_panel(spark: SparkSession, panel_path: str) -> DataFrame:
+    """The panel written by the latest trigger of ``live_average_wait``."""
+    panels = spark.read.parquet(panel_path)
+    latest = panels.agg(F.max(F.struct("trigger", "attempt")).alias("_m")).first()["_m"]
+    return panels.where(
+        (F.col("trigger") == latest["trigger"]) & (F.col("attempt") == latest["attempt"])
+    ).drop("trigger", "attempt")
+
+
 def run_to_completion(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for an ``availableNow`` query to finish, raising its error if it failed."""
     query.awaitTermination(timeout_seconds)
