@@ -37,17 +37,21 @@ def line_total(quantity: Column | str = "quantity", unit_price: Column | str = "
     return (p * q.cast("decimal(20,0)")).cast(MONEY)
 
 
-def _basket_agg(order_col: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(order_col, "description", "stock_code")))
+def _basket_agg(order_col: str, field: str) -> Column:
+    """The non-NULL values of ``field`` in line order, repeats kept.
 
-
-def _basket_field(basket: Column, field: str) -> Column:
-    kept = F.filter(basket, lambda x: x[field].isNotNull())
-    return F.transform(kept, lambda x: x[field])
+    ``collect_list`` skips NULL entries, so a NULL value leaves no trace; the
+    line position travels with each value only to sort it.  One aggregate per
+    field lets a report that needs only one list skip reading the other.
+    """
+    entry = F.when(F.col(field).isNotNull(), F.struct(F.col(order_col), F.col(field).alias("v")))
+    return F.transform(F.sort_array(F.collect_list(entry)), lambda x: x["v"])
 
 
-def _header_agg(order_col: str) -> Column:
-    return F.min_by(F.struct(*HEADER_FIELDS), F.col(order_col))
+def _first_value(field: str | Column, order_col: str) -> Column:
+    """The value on the first line (smallest ``order_col``), even when NULL."""
+    value = F.col(field) if isinstance(field, str) else field
+    return F.min_by(value, F.col(order_col))
 
 
 def _total_agg() -> Column:
@@ -61,19 +65,14 @@ def rollup_invoices(lines: DataFrame, order_col: str = "line_no") -> DataFrame:
     repeats kept, each list dropping its own NULLs.  country, customer_id,
     invoice_ts, store_id: the first line's values, even when NULL.
     total_price: exact sum of unit_price x quantity, NULL if no line has both.
+    Every output column is its own aggregate, so unused ones are pruned.
     """
-    rolled = lines.groupBy("invoice_no").agg(
-        _basket_agg(order_col).alias("_basket"),
-        _header_agg(order_col).alias("_head"),
+    return lines.groupBy("invoice_no").agg(
+        _basket_agg(order_col, "description").alias("items"),
+        _basket_agg(order_col, "stock_code").alias("stock_codes"),
+        *[_first_value(f, order_col).alias(f) for f in ["country", "customer_id", "invoice_ts"]],
         _total_agg().alias("total_price"),
-    )
-    return rolled.select(
-        "invoice_no",
-        _basket_field(F.col("_basket"), "description").alias("items"),
-        _basket_field(F.col("_basket"), "stock_code").alias("stock_codes"),
-        *[F.col("_head")[f].alias(f) for f in ["country", "customer_id", "invoice_ts"]],
-        "total_price",
-        F.col("_head")["store_id"].alias("store_id"),
+        _first_value("store_id", order_col).alias("store_id"),
     )
 
 
@@ -97,38 +96,35 @@ def rollup_export_lines(raw: DataFrame, order_col: str = "line_no") -> DataFrame
         "invoice_date",
         "store_id",
     )
-    head = F.min_by(F.struct("country", "customer_id", "invoice_date", "store_id"), F.col(order_col))
     rolled = lines.groupBy("invoice_no").agg(
-        _basket_agg(order_col).alias("_basket"),
-        head.alias("_head"),
+        _basket_agg(order_col, "description").alias("items"),
+        _basket_agg(order_col, "stock_code").alias("stock_codes"),
+        _first_value("country", order_col).alias("country"),
+        _first_value("customer_id", order_col).alias("customer_id"),
+        _first_value("invoice_date", order_col).alias("_first_date"),
         _total_agg().alias("total_price"),
+        _first_value("store_id", order_col).alias("store_id"),
     )
     return rolled.select(
-        "invoice_no",
-        _basket_field(F.col("_basket"), "description").alias("items"),
-        _basket_field(F.col("_basket"), "stock_code").alias("stock_codes"),
-        F.col("_head")["country"].alias("country"),
-        F.col("_head")["customer_id"].alias("customer_id"),
-        parse_invoice_date(F.col("_head")["invoice_date"]).alias("invoice_ts"),
-        "total_price",
-        F.col("_head")["store_id"].alias("store_id"),
+        "invoice_no", "items", "stock_codes", "country", "customer_id",
+        parse_invoice_date("_first_date").alias("invoice_ts"),
+        "total_price", "store_id",
     )
 
 
 def invoice_baskets(lines: DataFrame, order_col: str = "line_no") -> DataFrame:
     """invoice_no, items and stock_codes, in line order, repeats kept, NULLs dropped."""
-    rolled = lines.groupBy("invoice_no").agg(_basket_agg(order_col).alias("_basket"))
-    return rolled.select(
-        "invoice_no",
-        _basket_field(F.col("_basket"), "description").alias("items"),
-        _basket_field(F.col("_basket"), "stock_code").alias("stock_codes"),
+    return lines.groupBy("invoice_no").agg(
+        _basket_agg(order_col, "description").alias("items"),
+        _basket_agg(order_col, "stock_code").alias("stock_codes"),
     )
 
 
 def invoice_headers(lines: DataFrame, order_col: str = "line_no") -> DataFrame:
     """invoice_no and the first line's country, customer_id, invoice_ts and store_id."""
-    rolled = lines.groupBy("invoice_no").agg(_header_agg(order_col).alias("_head"))
-    return rolled.select("invoice_no", *[F.col("_head")[f].alias(f) for f in HEADER_FIELDS])
+    return lines.groupBy("invoice_no").agg(
+        *[_first_value(f, order_col).alias(f) for f in HEADER_FIELDS]
+    )
 
 
 def invoice_totals(lines: DataFrame) -> DataFrame:
