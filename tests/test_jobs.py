@@ -14,7 +14,13 @@ from tests.results import assert_same_rows, rows_of_spark
 from tillsight.operators.waits import average_wait, wait_samples
 from tillsight.plans import dashboard as dashboard_plan
 from tillsight.plans import imports, reports, runs
-from tillsight.plans.upsert import merged_files, upsert_invoice_batches, upserted_invoices
+from tillsight.plans.upsert import (
+    compact_invoice_segments,
+    latest_compaction,
+    merged_files,
+    upsert_invoice_batches,
+    upserted_invoices,
+)
 from tillsight.streaming.waits import (
     current_panel,
     ingest_wait_stream,
@@ -126,6 +132,28 @@ def test_upsert_resumes_and_equals_full_import(spark, tmp_path):
     assert one.merchant.city == "Sample Town" and (one.lat, one.lon) == (42.5, -71.25)
 
 
+def test_compacted_merge_equals_full_import(spark, tmp_path):
+    paths = _small_tables(spark, tmp_path)
+    table = str(tmp_path / "invoices")
+    args = (spark, paths["sales_export"], paths["merchant_responses"], paths["postal_codes"], table)
+    assert latest_compaction(spark, table) is None
+    assert upsert_invoice_batches(*args, max_batches=2, compact_every=2) == ["shop/2023-01.csv", "shop/2023-02.csv"]
+    assert latest_compaction(spark, table)[0] == 1
+    # The corrections merge against the compacted segment, not the two it replaces.
+    assert upsert_invoice_batches(*args, compact_every=2) == ["shop/corrections.csv"]
+    assert latest_compaction(spark, table)[0] == 1
+
+    full = str(tmp_path / "full")
+    imports.import_sales_invoices(*args[:4], full, mode="overwrite")
+    expected = rows_of_spark(spark.read.parquet(full).select(*imports.LOCATED_INVOICE_COLUMNS))
+    assert_same_rows(rows_of_spark(upserted_invoices(spark, table)), expected, "compacted once")
+    assert compact_invoice_segments(spark, table) == 2
+    assert compact_invoice_segments(spark, table) == 2
+    assert_same_rows(rows_of_spark(upserted_invoices(spark, table)), expected, "compacted twice")
+    segments = tmp_path / "invoices" / "segments"
+    assert sum(1 for _ in segments.glob("batch=*/attempt=*")) == 5
+
+
 def test_import_append_and_overwrite(spark, tmp_path):
     paths = _small_tables(spark, tmp_path)
     out = str(tmp_path / "lines")

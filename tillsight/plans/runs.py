@@ -117,7 +117,8 @@ def run_upsert_invoice_batches(spark: SparkSession, tables_dir: str) -> DataFram
     t = Tables(spark, tables_dir)
     out = job_folder(spark, "upserted_invoices")
     upsert_invoice_batches(
-        spark, t.path("sales_export"), t.path("merchant_responses"), t.path("postal_codes"), out
+        spark, t.path("sales_export"), t.path("merchant_responses"), t.path("postal_codes"), out,
+        compact_every=8,
     )
     return upserted_invoices(spark, out)
 
