@@ -75,6 +75,7 @@ CASES = {
     ),
     "upsert_invoice_batches": (runs.run_upsert_invoice_batches, imports.IMPORT_SALES_INVOICES_SQL),
     "store_revenue_by_month": (runs.run_store_revenue_by_month, reports.STORE_REVENUE_BY_MONTH_SQL),
+    "repeat_customers_by_month": (runs.run_repeat_customers_by_month, reports.REPEAT_CUSTOMERS_BY_MONTH_SQL),
     "return_rate_by_product": (runs.run_return_rate_by_product, reports.RETURN_RATE_BY_PRODUCT_SQL),
     "wait_by_hour_of_day": (runs.run_wait_by_hour_of_day, reports.WAIT_BY_HOUR_OF_DAY_SQL),
 }

@@ -236,3 +236,24 @@ def test_significant_terms_hand_case(spark):
 
 def test_no_foreground_gives_no_terms(invoices):
     assert reports.abnormal_product_trends(invoices).count() == 0
+
+
+def test_repeat_customers_hand_case(spark):
+    def at(month, day, hour=12):
+        return dt.datetime(2023, month, day, hour, tzinfo=dt.timezone.utc)
+
+    invoices = spark.createDataFrame(
+        [
+            ("1", "A", at(1, 5)), ("2", "A", at(1, 31, 23)), ("3", "A", at(2, 1)), ("4", "A", at(3, 9)),
+            ("C5", "B", at(1, 7)), ("6", "B", at(2, 14)),
+            ("7", None, at(1, 8)), ("8", "D", None),
+            (None, "C", at(1, 2)), ("9", "C", at(3, 1, 0)),
+        ],
+        "invoice_no string, customer_id string, invoice_ts timestamp",
+    )
+    got = {r.month.isoformat(): tuple(r)[1:] for r in reports.repeat_customers_by_month(invoices).collect()}
+    assert got == {
+        "2023-01-01": (1, 1, 0, 0.0),
+        "2023-02-01": (2, 1, 1, 0.5),
+        "2023-03-01": (2, 1, 1, 0.5),
+    }

@@ -308,6 +308,37 @@ def return_rate_by_product(product_lines: DataFrame) -> DataFrame:
     )
 
 
+def repeat_customers_by_month(invoices: DataFrame) -> DataFrame:
+    """Per UTC month: customers who bought, how many bought for the first time, and the share returning.
+
+    A purchase is a dated invoice with a number that does not start with
+    ``C`` and a usable customer id.  Each customer's months are gathered in
+    one shuffle on customer_id (at most one entry per calendar month, so a
+    busy customer stays small); the earliest is the month they were new.
+    """
+    purchases = invoices.where(
+        keyword_ok("customer_id")
+        & F.col("invoice_ts").isNotNull()
+        & F.col("invoice_no").isNotNull()
+        & ~F.col("invoice_no").startswith("C")
+    )
+    per_customer = purchases.groupBy("customer_id").agg(
+        F.collect_set(F.trunc(utc_day("invoice_ts"), "month")).alias("months")
+    )
+    active = per_customer.select(
+        F.explode("months").alias("month"), F.array_min("months").alias("first_month")
+    )
+    counted = active.groupBy("month").agg(
+        _count().alias("customers"),
+        F.count_if(F.col("month") == F.col("first_month")).alias("new_customers"),
+    )
+    returning = F.col("customers") - F.col("new_customers")
+    return counted.select(
+        "month", "customers", "new_customers", returning.alias("returning_customers"),
+        (returning / F.col("customers")).alias("returning_share"),
+    )
+
+
 def wait_by_hour_of_day(samples: DataFrame) -> DataFrame:
     """Per named queue and UTC hour of day (0-23): samples with a wait and their mean."""
     hour = (F.pmod(F.unix_seconds("polled_at"), F.lit(86400)) / 3600).cast("int")
@@ -549,6 +580,19 @@ FROM (SELECT item,
       FROM product_lines WHERE {_keyword('item')} GROUP BY item)
 """
 
+REPEAT_CUSTOMERS_BY_MONTH_SQL = _REPORT_TABLES + f"""
+, active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month
+             FROM invoices
+             WHERE {_keyword('customer_id')} AND invoice_ts IS NOT NULL AND invoice_no IS NOT NULL
+               AND NOT starts_with(invoice_no, 'C'))
+, first AS (SELECT customer_id, min(month) AS first_month FROM active GROUP BY customer_id)
+SELECT month, count(*) AS customers, count(*) FILTER (WHERE month = first_month) AS new_customers,
+       count(*) FILTER (WHERE month > first_month) AS returning_customers,
+       count(*) FILTER (WHERE month > first_month) / count(*)::DOUBLE AS returning_share
+FROM active JOIN first USING (customer_id)
+GROUP BY month
+"""
+
 WAIT_BY_HOUR_OF_DAY_SQL = f"""
 SELECT name, CAST(hour(polled_at) AS INTEGER) AS hour, count(*) AS samples, CAST(avg(wait) AS DOUBLE) AS avg_wait
 FROM ({waits_sql.WAIT_SAMPLES_SQL})

@@ -391,6 +391,10 @@ def run_popular_products_in_range(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def run_repeat_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.repeat_customers_by_month(Workspace(spark, tables_dir).invoices)
+
+
 def run_store_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.store_revenue_by_month(Workspace(spark, tables_dir).located)
 
