@@ -147,11 +147,16 @@ def test_compacted_merge_equals_full_import(spark, tmp_path):
     imports.import_sales_invoices(*args[:4], full, mode="overwrite")
     expected = rows_of_spark(spark.read.parquet(full).select(*imports.LOCATED_INVOICE_COLUMNS))
     assert_same_rows(rows_of_spark(upserted_invoices(spark, table)), expected, "compacted once")
+    # A compaction that stopped before its log record: its (here wrong) rows are never read.
+    (spark.read.parquet(f"{table}/segments/batch=0").drop("attempt")
+     .withColumn("total_price", F.lit(999).cast("decimal(38,4)"))
+     .write.parquet(f"{table}/segments/batch=2/attempt=corphan"))
+    assert_same_rows(rows_of_spark(upserted_invoices(spark, table)), expected, "orphan ignored")
     assert compact_invoice_segments(spark, table) == 2
     assert compact_invoice_segments(spark, table) == 2
     assert_same_rows(rows_of_spark(upserted_invoices(spark, table)), expected, "compacted twice")
     segments = tmp_path / "invoices" / "segments"
-    assert sum(1 for _ in segments.glob("batch=*/attempt=*")) == 5
+    assert sum(1 for _ in segments.glob("batch=*/attempt=*")) == 6
 
 
 def test_import_append_and_overwrite(spark, tmp_path):
