@@ -10,11 +10,12 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from tillsight.session import local_session
+
+# The JVM starts with the first session, after this, so it runs in UTC too.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from tillsight.session import local_session  # noqa: E402
-
 LANDED_TABLES = ("sales_export", "merchant_responses", "postal_codes", "queue_polls")
 
 
