@@ -159,6 +159,22 @@ def test_compacted_merge_equals_full_import(spark, tmp_path):
     assert sum(1 for _ in segments.glob("batch=*/attempt=*")) == 6
 
 
+def test_lines_without_a_file_are_one_batch(spark, tmp_path):
+    paths = _small_tables(spark, tmp_path)
+    nameless = str(tmp_path / "nameless.parquet")
+    spark.read.parquet(paths["sales_export"]).withColumn(
+        "source_file", F.when(F.col("source_file") != "shop/corrections.csv", F.col("source_file"))
+    ).write.parquet(nameless)
+    table = str(tmp_path / "invoices")
+    args = (spark, nameless, paths["merchant_responses"], paths["postal_codes"], table)
+    assert upsert_invoice_batches(*args) == ["shop/2023-01.csv", "shop/2023-02.csv", None]
+    assert upsert_invoice_batches(*args) == []
+    full = str(tmp_path / "full")
+    imports.import_sales_invoices(*args[:4], full, mode="overwrite")
+    expected = spark.read.parquet(full).select(*imports.LOCATED_INVOICE_COLUMNS)
+    assert_same_rows(rows_of_spark(upserted_invoices(spark, table)), rows_of_spark(expected), "nameless")
+
+
 def test_import_append_and_overwrite(spark, tmp_path):
     paths = _small_tables(spark, tmp_path)
     out = str(tmp_path / "lines")
