@@ -257,3 +257,19 @@ def test_repeat_customers_hand_case(spark):
         "2023-02-01": (2, 1, 1, 0.5),
         "2023-03-01": (2, 1, 1, 0.5),
     }
+
+
+def test_a_date_with_a_line_end_does_not_parse(spark):
+    from tillsight.functions.parsing import parse_invoice_date
+
+    row = spark.createDataFrame([("12/1/10 8:26", "12/1/10 8:26\n")], "good string, bad string")
+    parsed = row.select(parse_invoice_date("good").alias("good"), parse_invoice_date("bad").alias("bad")).first()
+    assert parsed.good is not None and parsed.bad is None
+
+
+def test_a_forecast_of_no_days_is_empty(spark):
+    from tillsight.operators.trends import linear_forecast
+
+    daily = spark.sql("SELECT DATE'2023-01-01' + CAST(id AS INT) AS day, id AS y FROM range(5)")
+    assert linear_forecast(daily, "y", horizon=0).count() == 0
+    assert linear_forecast(daily, "y", horizon=2).count() == 2

@@ -159,6 +159,37 @@ def test_compacted_merge_equals_full_import(spark, tmp_path):
     assert sum(1 for _ in segments.glob("batch=*/attempt=*")) == 6
 
 
+def test_files_that_land_late_or_alone_join_their_invoices(spark, tmp_path):
+    paths = _small_tables(spark, tmp_path)
+    lines = spark.read.parquet(paths["sales_export"])
+
+    def landing(name, *files):
+        path = str(tmp_path / name)
+        lines.where(F.col("source_file").isin(*files)).write.parquet(path)
+        return path
+
+    full = str(tmp_path / "full")
+    others = (paths["merchant_responses"], paths["postal_codes"])
+    imports.import_sales_invoices(spark, paths["sales_export"], *others, full, mode="overwrite")
+    expected = rows_of_spark(spark.read.parquet(full).select(*imports.LOCATED_INVOICE_COLUMNS))
+    names = ("shop/2023-01.csv", "shop/2023-02.csv", "shop/corrections.csv")
+
+    # Each landing folder holds only the new file, and no merchant was known at first.
+    alone = str(tmp_path / "alone")
+    unknown = str(tmp_path / "unknown.parquet")
+    spark.read.parquet(others[0]).limit(0).write.parquet(unknown)
+    for i, name in enumerate(names):
+        answers = others[0] if i == 2 else unknown
+        assert upsert_invoice_batches(spark, landing(f"only{i}", name), answers, others[1], alone) == [name]
+    assert_same_rows(rows_of_spark(upserted_invoices(spark, alone)), expected, "alone")
+
+    # The second month lands after the others were merged and compacted.
+    late = str(tmp_path / "late")
+    upsert_invoice_batches(spark, landing("early", names[0], names[2]), *others, late, compact_every=2)
+    assert upsert_invoice_batches(spark, paths["sales_export"], *others, late) == [names[1]]
+    assert_same_rows(rows_of_spark(upserted_invoices(spark, late)), expected, "late")
+
+
 def test_lines_without_a_file_are_one_batch(spark, tmp_path):
     paths = _small_tables(spark, tmp_path)
     nameless = str(tmp_path / "nameless.parquet")
@@ -214,8 +245,8 @@ def test_dashboard_filters_apply_per_panel(spark, tables_dir):
     board = dashboard_plan.dashboard(ws.invoices, ws.product_lines, ws.located, ws.samples,
                                      start=start, end=end, items=["PAPER CARRIER BAG SMALL"])
     trends = board.where("panel = 'abnormal_product_trends'").count()
-    bag_invoices = ws.invoices.where(F.array_contains("items", "PAPER CARRIER BAG SMALL"))
-    assert trends == reports.abnormal_product_trends(bag_invoices, start, end).count()
+    alone = reports.abnormal_product_trends(ws.invoices, start, end, items=["PAPER CARRIER BAG SMALL"])
+    assert trends == alone.count()
     total = board.where("panel = 'product_total'").collect()[0].value
     lines = ws.product_lines.where(
         (F.col("item") == "PAPER CARRIER BAG SMALL")
@@ -242,25 +273,22 @@ def test_plans_stay_on_the_jvm(spark, tables_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    located_plan = ws.located._jdf.queryExecution().executedPlan().toString()
+    located = ws.located
+    located.collect()  # adaptive execution picks the joins while it runs
+    located_plan = located._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in located_plan or "BroadcastExchange" in located_plan
 
 
 def test_interrupted_merge_is_redone_without_deleting(spark, tmp_path):
-    from tillsight.operators.geo import postal_centroids, store_locations
-    from tillsight.operators.merchants import parse_merchants
     from tillsight.plans.upsert import merge_batch
-    from tillsight.sources.tables import read_merchant_response_table, read_postal_code_table
 
     paths = _small_tables(spark, tmp_path)
     table = tmp_path / "invoices"
     args = (spark, paths["sales_export"], paths["merchant_responses"], paths["postal_codes"], str(table))
     upsert_invoice_batches(*args, max_batches=1)
     # A run that stops after writing the second file's segment but before its log record.
-    stores = store_locations(parse_merchants(read_merchant_response_table(spark, paths["merchant_responses"])),
-                             postal_centroids(read_postal_code_table(spark, paths["postal_codes"])))
     raw = spark.read.parquet(paths["sales_export"])
-    orphan = merge_batch(spark, raw.where(F.col("source_file") == "shop/2023-02.csv"), stores, str(table), 1,
+    orphan = merge_batch(spark, raw.where(F.col("source_file") == "shop/2023-02.csv"), str(table), 1,
                          merged_files(spark, str(table)))
     assert upsert_invoice_batches(*args) == ["shop/2023-02.csv", "shop/corrections.csv"]
     assert (table / "segments" / "batch=1" / f"attempt={orphan}").exists()

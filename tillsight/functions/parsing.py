@@ -19,7 +19,7 @@ PRICE_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]{1,4})?|\.[0-9]{1,4}))\s*$"
 # A decimal number, optionally with an exponent, as in queue wait times.
 DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 # month/day/year hour:minute with one blank between date and time.
-US_DATETIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+US_DATETIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 # Leading and trailing blanks, tabs and other ASCII white space.
 EDGE_SPACE_PATTERN = r"^\s+|\s+$"
 

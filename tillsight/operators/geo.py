@@ -19,19 +19,10 @@ from tillsight.functions.parsing import parse_coordinate
 from tillsight.operators.invoices import ROLLUP_INVOICES_SQL
 from tillsight.operators.merchants import MERCHANTS_SQL, merchant_struct, postal_prefix
 
-# Above this many rows a dimension is left to the planner instead of being
-# broadcast outright.
-BROADCAST_ROW_LIMIT = 2_000_000
 # Number of distinct values NULL join keys are spread over.
 NULL_KEY_SPREAD = 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when a count proves it small, else ``df`` unchanged."""
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def postal_centroids(postal_lines: DataFrame) -> DataFrame:
     """One coordinate pair per postal code; the line with the largest line_no wins.
 
@@ -55,7 +46,7 @@ def store_locations(merchants: DataFrame, centroids: DataFrame) -> DataFrame:
         merchant_struct().alias("merchant"),
         postal_prefix("postal_code").alias("postal_prefix"),
     )
-    return located.join(broadcast_if_small(centroids), "postal_prefix", "left").select(
+    return located.join(centroids, "postal_prefix", "left").select(
         "store_id", "merchant", "postal_prefix", "lat", "lon"
     )
 
@@ -93,7 +84,7 @@ def locate_invoices(invoices: DataFrame, stores: DataFrame) -> DataFrame:
 def geocode(enriched: DataFrame, centroids: DataFrame) -> DataFrame:
     """Invoices carrying a ``merchant`` struct, with postal_prefix, lat and lon added."""
     with_prefix = enriched.withColumn("postal_prefix", postal_prefix(F.col("merchant")["postal_code"]))
-    return with_prefix.join(broadcast_if_small(centroids), "postal_prefix", "left")
+    return with_prefix.join(centroids, "postal_prefix", "left")
 
 
 MISS_REASONS = ("no_store", "unknown_store", "no_postal_code", "unknown_postal_code", "located")
@@ -157,7 +148,6 @@ def geohash_grid(points: DataFrame, precision: int = 3, count_name: str = "point
 
 __all__ = [
     "BROADCAST_ROW_LIMIT",
-    "broadcast_if_small",
     "enrich_merchants",
     "filter_bounding_box",
     "format_locations",

@@ -127,9 +127,9 @@ def linear_forecast(daily: DataFrame, value: str, horizon: int = 30,
     slope = F.coalesce(_slope(n_points, sum_xy, F.col("_sum_y")), F.lit(0.0))
     intercept = F.col("_sum_y").cast("double") / n_points - slope * n / 2.0
     fitted = fits.select(*keys, "_d0", n.alias("_n"), slope.alias("_b"), intercept.alias("_a"))
-    ahead = fitted.select(
+    ahead = fitted.where(F.lit(horizon > 0)).select(
         *keys, "_d0", "_a", "_b",
-        F.explode(F.sequence(F.col("_n") + 1, F.col("_n") + horizon)).alias("_x"),
+        F.explode(F.sequence(F.col("_n") + 1, F.col("_n") + max(horizon, 1))).alias("_x"),
     )
     return ahead.select(
         *keys,

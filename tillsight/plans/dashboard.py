@@ -47,13 +47,12 @@ def dashboard(invoices: DataFrame, product_lines: DataFrame, located: DataFrame,
 
     ``located`` is the invoices with merchant coordinates.  The time range
     and item filter apply to every panel whose table has the field; the
-    abnormal-trends panel takes the time range as its foreground instead.
+    abnormal-trends panel takes both as its foreground, against all invoices.
     """
     inv = _restrict(invoices, "invoice_ts", "items", start, end, items)
     lines = _restrict(product_lines, "invoice_ts", "item", start, end, items)
     loc = _restrict(located, "invoice_ts", "items", start, end, items)
     waits = _restrict(samples, "polled_at", None, start, end, items)
-    trend_base = _restrict(invoices, None, "items", None, None, items)
 
     panels = [
         _rows(reports.customer_order_counts(inv), "customer_order_counts",
@@ -64,7 +63,7 @@ def dashboard(invoices: DataFrame, product_lines: DataFrame, located: DataFrame,
               None, date_start("day"), F.col("revenue")),
         _rows(reports.popular_products(inv), "popular_products",
               F.col("item"), None, F.col("invoices")),
-        _rows(reports.abnormal_product_trends(trend_base, start, end), "abnormal_product_trends",
+        _rows(reports.abnormal_product_trends(invoices, start, end, items=items), "abnormal_product_trends",
               F.col("item"), None, F.col("score")),
         _rows(reports.popular_items_weekly(lines), "popular_items_weekly",
               F.col("item"), F.col("week"), F.col("lines")),

@@ -42,16 +42,14 @@ def month_of(ts: str) -> F.Column:
     return (F.year(day) * 100 + F.month(day)).cast("int")
 
 
-def read_sales(spark: SparkSession, path: str, fmt: str = "parquet", with_store: bool = True,
-               spread: bool = True) -> DataFrame:
+def read_sales(spark: SparkSession, path: str, fmt: str = "parquet", with_store: bool = True) -> DataFrame:
     """Raw export lines with ``line_no`` and the text fields.
 
-    ``fmt="parquet"`` reads the landed export table (spreading a narrow scan
-    unless ``spread`` is off); ``fmt="csv"`` reads export files, numbering
-    lines in file order.
+    ``fmt="parquet"`` reads the landed export table, ``fmt="csv"`` export
+    files, numbering lines in file order.
     """
     if fmt == "parquet":
-        raw = read_sales_export(spark, path, spread=spread)
+        raw = read_sales_export(spark, path)
         return raw if with_store else raw.drop("store_id")
     if fmt == "csv":
         return read_sales_csv(spark, path, with_store=with_store).withColumnRenamed("line_seq", "line_no")

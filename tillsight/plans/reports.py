@@ -28,7 +28,7 @@ from tillsight.operators.aggregations import (
     top_terms,
     top_terms_over_time,
 )
-from tillsight.operators.filters import TimeBound, filter_term, filter_time_range, in_time_range
+from tillsight.operators.filters import TimeBound, filter_term, filter_time_range, has_term, in_time_range
 from tillsight.operators.geo import filter_bounding_box, geohash_grid
 from tillsight.operators.trends import linear_forecast
 
@@ -80,17 +80,20 @@ def popular_products(invoices: DataFrame, size: int = 10) -> DataFrame:
 
 
 def abnormal_product_trends(invoices: DataFrame, start: TimeBound = None, end: TimeBound = None,
-                            size: int = 10, min_count: int = 3) -> DataFrame:
-    """Items over-represented in the invoices of [start, end) against all invoices.
+                            size: int = 10, min_count: int = 3,
+                            items: Sequence[str] | None = None) -> DataFrame:
+    """Items over-represented in the invoices of [start, end) that hold any of ``items``, against all invoices.
 
-    The range is the foreground, not a pre-filter; without one there is no
-    foreground and the result is empty.
+    Range and items are the foreground, not a pre-filter; without either there
+    is no foreground and the result is empty.
     """
-    if start is None and end is None:
+    if start is None and end is None and not items:
         return invoices.sparkSession.createDataFrame(
             [], "item string, fg_count bigint, bg_count bigint, score double"
         )
-    foreground = in_time_range("invoice_ts", start, end)
+    foreground = F.lit(True) if start is None and end is None else in_time_range("invoice_ts", start, end)
+    if items:
+        foreground = foreground & has_term("items", items, True)
     return significant_terms(invoices, "items", "item", foreground, size, min_count)
 
 

@@ -91,6 +91,8 @@ def current_panel(spark: SparkSession, panel_path: str) -> DataFrame:
     """The panel written by the latest trigger of ``live_average_wait``."""
     panels = spark.read.parquet(panel_path)
     latest = panels.agg(F.max(F.struct("trigger", "attempt")).alias("_m")).first()["_m"]
+    if latest is None:  # no named sample has landed yet
+        return panels.drop("trigger", "attempt")
     return panels.where(
         (F.col("trigger") == latest["trigger"]) & (F.col("attempt") == latest["attempt"])
     ).drop("trigger", "attempt")
