@@ -24,7 +24,12 @@ _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c in _KEEP else 32 for c in rang
 
 def normalised_words(text: str | None) -> list[bytes]:
     """Words of a text: runs of digits, letters and non-ASCII characters, ASCII letters lower-cased."""
-    return (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split()
+    return folded_words((text or "").encode("utf-8", "surrogatepass"))
+
+
+def folded_words(raw: bytes) -> list[bytes]:
+    """Words of a text given as UTF-8, as :func:`normalised_words` has them."""
+    return raw.translate(_FOLD).split()
 
 
 class ItemAutomaton:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
@@ -12,7 +13,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.decontamination import normalised_words
+from tillsight.llm.decontamination import folded_words
 from tillsight.session import store_for_reuse
 
 #: Insults and words of contempt, in English, German, French and Spanish.
@@ -30,7 +31,7 @@ INSULTS = frozenset(
 #: Words that address the reader, in the same languages.
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu toi te ton ta vous votre tú ti usted ustedes vosotros".split())
 #: Digits and signs that stand for letters in disguised words.
-DISGUISES = str.maketrans("013457@$!", "oieastasi")
+DISGUISES = bytes.maketrans(b"013457@$!", b"oieastasi")
 FEATURES = ("insult_density", "insults", "distinct_insults", "insults_near_you", "disguised_density", "capitals", "exclamations", "punctuation", "words", "learned_density", "learned")
 #: Words between an insult and the person addressed that still count as near.
 NEAR = 6
@@ -53,21 +54,31 @@ _LETTERS = _CAPITALS + bytes(range(97, 123))
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-def text_features(text: str | None, learned: frozenset[str] = frozenset()) -> list[float]:
+def begins_with(beginnings: frozenset[str]) -> Callable[[str], bool]:
+    """Whether a word starts with one of ``beginnings``; frequent words are remembered."""
+    lengths = sorted({len(x) for x in beginnings})
+
+    @lru_cache(maxsize=1 << 16)
+    def typical(word: str) -> bool:
+        return any(word[:n] in beginnings for n in lengths)
+
+    return typical
+
+
+def text_features(text: str | None, typical: Callable[[str], bool] | None = None) -> list[float]:
     """Values of :data:`FEATURES` for one whole text; 0 throughout for a null or empty one.
 
-    ``learned`` holds word beginnings that count beside the fixed lexicon.
+    ``typical`` tells which words count beside the fixed lexicon.
     """
     raw = (text or "").encode("utf-8", "surrogatepass")
-    words = normalised_words(text)
+    words = folded_words(raw)
     if not words:
         return [0.0] * len(FEATURES)
     at = [i for i, word in enumerate(words) if word in _INSULTS]
     near = sum(not _SECOND_PERSON.isdisjoint(words[max(i - NEAR, 0) : i + NEAR + 1]) for i in at)
-    plain = normalised_words(text.translate(DISGUISES))
+    plain = folded_words(raw.translate(DISGUISES))
     disguised = max(sum(map(_INSULTS.__contains__, plain)) - len(at), 0)
-    lengths = sorted({len(x) for x in learned})
-    typical = sum(any(word[:n] in learned for n in lengths) for word in text.lower().split()) if learned else 0
+    learned = sum(map(typical, text.lower().split())) if typical else 0
     letters = len(raw) - len(raw.translate(None, _LETTERS))
     return [
         len(at) / len(words),
@@ -79,8 +90,8 @@ def text_features(text: str | None, learned: frozenset[str] = frozenset()) -> li
         raw.count(b"!") / len(words),
         (len(raw) - len(raw.translate(None, _PUNCTUATION))) / len(words),
         float(len(words)),
-        typical / len(words),
-        float(typical),
+        learned / len(words),
+        float(learned),
     ]
 
 
@@ -117,8 +128,10 @@ def with_features(docs: DataFrame, text_col: str, learned: frozenset[str]) -> Da
     """``docs`` with the array ``_features`` in place of the text."""
 
     @F.pandas_udf("array<double>")
-    def measure(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: text_features(text, learned))
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        typical = begins_with(learned) if learned else None
+        for texts in batches:
+            yield texts.map(lambda text: text_features(text, typical))
 
     return docs.withColumn("_features", measure(F.col(text_col))).drop(text_col)
 
