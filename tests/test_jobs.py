@@ -296,3 +296,10 @@ def test_interrupted_merge_is_redone_without_deleting(spark, tmp_path):
     imports.import_sales_invoices(*args[:4], full, mode="overwrite")
     expected = spark.read.parquet(full).select(*imports.LOCATED_INVOICE_COLUMNS)
     assert_same_rows(rows_of_spark(upserted_invoices(spark, str(table))), rows_of_spark(expected), "redone")
+
+
+def test_product_reports_build_no_full_item_lists(spark, tables_dir):
+    for run in (runs.run_popular_products, runs.run_top_selling_products, runs.run_popular_products_in_range,
+                runs.run_top_array_terms, runs.run_customer_spending_by_product):
+        plan = run(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "collect_list" not in plan, run.__name__

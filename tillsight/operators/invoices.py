@@ -10,6 +10,8 @@ invoice number form one group, as in the original import.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,11 @@ def _basket_agg(order_col: str, field: str) -> Column:
     return F.transform(F.sort_array(F.collect_list(entry)), lambda x: x["v"])
 
 
+def _distinct_agg(field: str) -> Column:
+    """The different non-NULL values of ``field``, sorted: no longer than the catalogue, however many lines an invoice has."""
+    return F.sort_array(F.collect_set(field))
+
+
 def _first_value(field: str | Column, order_col: str) -> Column:
     """The value on the first line (smallest ``order_col``), even when NULL."""
     value = F.col(field) if isinstance(field, str) else field
@@ -76,14 +83,18 @@ def rollup_invoices(lines: DataFrame, order_col: str = "line_no") -> DataFrame:
     )
 
 
-def rollup_export_lines(raw: DataFrame, order_col: str = "line_no") -> DataFrame:
+def rollup_export_lines(raw: DataFrame, order_col: str = "line_no", distinct: bool = False) -> DataFrame:
     """``rollup_invoices`` straight from raw export text, typing only what it keeps.
 
     Quantities and prices are typed per line for the totals; the invoice
     date is kept as text through the aggregation and parsed once per
     invoice, from its first line, instead of once per line.  The result
     equals ``rollup_invoices(conform_sales(raw))``.
+
+    With ``distinct``, items and stock_codes hold each value once, sorted:
+    enough for every report that asks which invoices hold an item.
     """
+    basket = _distinct_agg if distinct else partial(_basket_agg, order_col)
     lines = raw.select(
         F.col(order_col),
         "invoice_no",
@@ -97,8 +108,8 @@ def rollup_export_lines(raw: DataFrame, order_col: str = "line_no") -> DataFrame
         "store_id",
     )
     rolled = lines.groupBy("invoice_no").agg(
-        _basket_agg(order_col, "description").alias("items"),
-        _basket_agg(order_col, "stock_code").alias("stock_codes"),
+        basket("description").alias("items"),
+        basket("stock_code").alias("stock_codes"),
         _first_value("country", order_col).alias("country"),
         _first_value("customer_id", order_col).alias("customer_id"),
         _first_value("invoice_date", order_col).alias("_first_date"),

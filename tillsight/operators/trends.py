@@ -67,18 +67,16 @@ def product_trend_direction(product_lines: DataFrame, flat_band: float = 0.01) -
     ``-flat_band`` and flat otherwise.
     """
     dated = product_lines.where(keyword_ok("item") & F.col("invoice_ts").isNotNull())
-    weekly = dated.groupBy("item", (week_start_day("invoice_ts") / 7).cast("bigint").alias("_week")).agg(
-        F.count(F.lit(1)).alias("_lines")
-    )
+    placed = dated.select("item", (week_start_day("invoice_ts") / 7).cast("bigint").alias("_week"))
     # One row per item with sums over absolute week numbers, checkpointed:
     # W's bounds are read off this small table and the shift to W's first
     # week is applied per item, so the lines are aggregated only once.
     checkpoint_root(product_lines.sparkSession)
     per_item = (
-        weekly.groupBy("item")
+        placed.groupBy("item")
         .agg(
-            F.sum("_lines").alias("lines"),
-            F.sum(F.col("_week") * F.col("_lines")).alias("_sum_wy"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("_week").alias("_sum_wy"),
             F.min("_week").alias("_first"),
             F.max("_week").alias("_last"),
         )

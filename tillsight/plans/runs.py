@@ -50,6 +50,11 @@ class Workspace:
     def invoices(self) -> DataFrame:
         return invoices.rollup_export_lines(self.raw_lines)
 
+    @cached_property
+    def item_sets(self) -> DataFrame:
+        """The invoices with each item and stock code once, for reports on which invoices hold what."""
+        return invoices.rollup_export_lines(self.raw_lines, distinct=True)
+
     @cached_property
     def product_lines(self) -> DataFrame:
         return invoices.product_lines(self.lines)
@@ -64,8 +69,15 @@ class Workspace:
 
     @cached_property
     def located(self) -> DataFrame:
+        return self._with_locations(self.invoices)
+
+    @cached_property
+    def located_item_sets(self) -> DataFrame:
+        return self._with_locations(self.item_sets)
+
+    def _with_locations(self, rolled: DataFrame) -> DataFrame:
         stores = geo.store_locations(self.merchants, self.centroids)
-        return geo.locate_invoices(self.invoices, stores).select(*imports.LOCATED_INVOICE_COLUMNS)
+        return geo.locate_invoices(rolled, stores).select(*imports.LOCATED_INVOICE_COLUMNS)
 
     @cached_property
     def samples(self) -> DataFrame:
@@ -277,7 +289,7 @@ def run_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_top_array_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_stock_codes(Workspace(spark, tables_dir).invoices)
+    return reports.top_stock_codes(Workspace(spark, tables_dir).item_sets)
 
 
 def run_date_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,7 +301,7 @@ def run_top_terms_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.country_stock_codes(Workspace(spark, tables_dir).invoices, "France")
+    return reports.country_stock_codes(Workspace(spark, tables_dir).item_sets, "France")
 
 
 def run_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,12 +328,12 @@ def run_revenue_goal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_popular_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.popular_products(Workspace(spark, tables_dir).invoices)
+    return reports.popular_products(Workspace(spark, tables_dir).item_sets)
 
 
 def run_abnormal_product_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.abnormal_product_trends(
-        Workspace(spark, tables_dir).invoices, NOVEMBER_START, NOVEMBER_END
+        Workspace(spark, tables_dir).item_sets, NOVEMBER_START, NOVEMBER_END
     )
 
 
@@ -334,7 +346,7 @@ def run_popular_descriptions_weekly(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def run_top_selling_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_selling_products(Workspace(spark, tables_dir).invoices)
+    return reports.top_selling_products(Workspace(spark, tables_dir).item_sets)
 
 
 def run_total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,7 +361,7 @@ def run_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
     # The invoice roll-up feeds eight panels: store it once.  Product lines
     # are a projection of the scan, cheaper to recompute than to store.
-    located = store_for_reuse(ws.located, "dashboard_invoices")
+    located = store_for_reuse(ws.located_item_sets, "dashboard_invoices")
     return dashboard_plan.dashboard(located, ws.product_lines, located, ws.samples)
 
 
@@ -373,7 +385,7 @@ def run_forecast_revenue_by_country(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def run_customer_spending_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.customer_spending_by_product(Workspace(spark, tables_dir).invoices, BAG_ITEM)
+    return reports.customer_spending_by_product(Workspace(spark, tables_dir).item_sets, BAG_ITEM)
 
 
 def run_revenue_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -387,7 +399,7 @@ def run_item_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_popular_products_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.popular_products_in_range(
-        Workspace(spark, tables_dir).invoices, DECEMBER_START, DECEMBER_END
+        Workspace(spark, tables_dir).item_sets, DECEMBER_START, DECEMBER_END
     )
 
 
