@@ -103,7 +103,7 @@ def _lists_of(graph: CentroidGraph, longest: float | None, most: int, ratio: flo
                 points = _lifted(vectors, longest or 1.0) if longest else np.pad(vectors / np.linalg.norm(vectors, axis=1)[:, None], ((0, 0), (0, 1)))
                 found, far = graph.nearest(points, most)
                 row, column = np.nonzero(np.isfinite(far) & (far <= ratio * np.maximum(far[:, :1], 1e-9)))
-                yield part.iloc[row].assign(list=found[row, column])
+                yield part.iloc[row].assign(list=found[row, column], turn=column)
 
     return deal
 
@@ -127,10 +127,11 @@ def _compare(nearest: int):
             rows = max(2_000_000 // len(ids), 1)
             for at in range(0, len(queries), rows):
                 scores = inner_products(queries[at : at + rows], vectors)
-                for query, score in zip(asked["vec_id"].to_numpy()[at : at + rows], scores):
+                part = asked.iloc[at : at + rows]
+                for query, known, score in zip(part["vec_id"].to_numpy(), part["floor"].to_numpy(), scores):
                     score[ids == query] = -np.inf
                     floor = np.partition(score, -nearest)[-nearest] if len(score) > nearest else -np.inf
-                    close = np.flatnonzero((score >= floor) & (score > -np.inf))
+                    close = np.flatnonzero((score >= max(floor, known)) & (score > -np.inf))
                     close = close[np.argsort(-score[close], kind="stable")][:nearest]
                     out.append(pd.DataFrame({"query_id": query, "vec_id": ids[close], "score": score[close]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -146,6 +147,22 @@ def _all_blocks(blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
 
+def _compared(posted: DataFrame, probes: DataFrame, nearest: int) -> DataFrame:
+    """The ``nearest`` vectors in each list that a query reads, without those that score below its ``floor``."""
+    sizes = posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("stored_blocks"))
+    loads = probes.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asked_blocks"))
+    grid = F.broadcast(sizes.join(loads, "list"))  # a row a list, of which the sample bounds the number
+    left = posted.join(grid, "list").withColumn("s", _own_block("stored_blocks")).withColumn("q", _all_blocks("asked_blocks"))
+    right = probes.join(grid, "list").withColumn("q", _own_block("asked_blocks")).withColumn("s", _all_blocks("stored_blocks"))
+    keys = ["list", "s", "q"]
+    return (
+        left.select(*keys, "vec_id", "vector")
+        .groupBy(*keys)
+        .cogroup(right.select(*keys, "vec_id", "vector", "floor").groupBy(*keys))
+        .applyInPandas(_compare(nearest), "query_id long, vec_id long, score double")
+    )
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, id_col: str = "vec_id", vector_col: str = "embedding", list_size: int = LIST_SIZE) -> DataFrame:
     """The ``nearest`` stored vectors found for each query: ``query_id, rank, vec_id, score``.
 
@@ -154,7 +171,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     Clusters are learned from at most ``SAMPLE`` vectors, and every vector is
     stored in the list of its nearest centroid and, near a boundary, in a few more.
     A query reads the lists whose centroids are about as near as the
-    nearest.  Lists and their queries are cut into blocks of bounded size, each pair of which is one task's work.
+    nearest.  Its nearest list comes first; the others return only what can
+    still displace a vector found there.  Lists and their queries are cut into blocks of bounded size, each pair of which is one task's work.
     Null vectors, zero vectors, vectors with null or non-finite components and
     vectors of another length than most take no part, stored or asked.
     """
@@ -178,21 +196,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     lists = max(min(count // list_size, len(points) // SAMPLE_PER_LIST), 1)
     graph = CentroidGraph(balanced_clusters(points, lists))
 
-    columns = f"vec_id long, vector {stored.schema['vector'].dataType.simpleString()}, list long"
-    posted = store_for_reuse(stored.mapInPandas(_lists_of(graph, longest, COPIES, BOUNDARY), columns), "posting-lists")
+    columns = f"vec_id long, vector {stored.schema['vector'].dataType.simpleString()}, list long, turn int"
+    posted = store_for_reuse(stored.mapInPandas(_lists_of(graph, longest, COPIES, BOUNDARY), columns).drop("turn"), "posting-lists")
     probes = store_for_reuse(asked.mapInPandas(_lists_of(graph, None, PROBES, PRUNE), columns), "list-probes")
-    sizes = posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("stored_blocks"))
-    loads = probes.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asked_blocks"))
-    grid = F.broadcast(sizes.join(loads, "list"))  # a row a list, of which the sample bounds the number
-    left = posted.join(grid, "list").withColumn("s", _own_block("stored_blocks")).withColumn("q", _all_blocks("asked_blocks"))
-    right = probes.join(grid, "list").withColumn("q", _own_block("asked_blocks")).withColumn("s", _all_blocks("stored_blocks"))
-    keys = ["list", "s", "q"]
-    found = (
-        left.select(*keys, "vec_id", "vector")
-        .groupBy(*keys)
-        .cogroup(right.select(*keys, "vec_id", "vector").groupBy(*keys))
-        .applyInPandas(_compare(nearest), "query_id long, vec_id long, score double")
+    first = probes.where("turn = 0").withColumn("floor", F.lit(float("-inf")))
+    first = store_for_reuse(_compared(posted, first, nearest).distinct(), "first-neighbours")
+    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.get(F.sort_array(F.collect_list("score"), asc=False), nearest - 1).alias("floor")
     )
+    others = probes.where("turn > 0").join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
+    found = first.unionByName(_compared(posted, others, nearest))
     ranked = found.distinct().groupBy("query_id").agg(
         F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, nearest).alias("best")
     )
