@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import data_root, duck_connection
 from tests.results import assert_same_rows, rows_of_duck, rows_of_spark
-from tillsight.operators import conform, geo, invoices, merchants, trends, waits
+from tillsight.operators import conform, geo, invoices, merchants, products, trends, waits
 from tillsight.plans import exports, imports, reports, runs
 
 CASES = {
@@ -78,6 +78,12 @@ CASES = {
     "repeat_customers_by_month": (runs.run_repeat_customers_by_month, reports.REPEAT_CUSTOMERS_BY_MONTH_SQL),
     "return_rate_by_product": (runs.run_return_rate_by_product, reports.RETURN_RATE_BY_PRODUCT_SQL),
     "wait_by_hour_of_day": (runs.run_wait_by_hour_of_day, reports.WAIT_BY_HOUR_OF_DAY_SQL),
+    "build_product_catalogue": (runs.run_build_product_catalogue, products.PRODUCT_CATALOGUE_SQL),
+    "match_returns": (runs.run_match_returns, products.MATCH_RETURNS_SQL),
+    "related_products": (runs.run_related_products, products.RELATED_PRODUCTS_SQL),
+    "customer_retention_cohorts": (runs.run_customer_retention_cohorts, reports.CUSTOMER_RETENTION_COHORTS_SQL),
+    "long_wait_episodes": (runs.run_long_wait_episodes, waits.LONG_WAIT_EPISODES_SQL),
+    "merchant_answer_freshness": (runs.run_merchant_answer_freshness, merchants.MERCHANT_ANSWER_FRESHNESS_SQL),
 }
 
 # The small copy of the tables with nulls, repeated rows and repeated keys,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillsight.schemas import PRICE
 
@@ -33,6 +34,15 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), EDGE_SPACE_PATTERN, "")
 
 
+def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
+    """JSON text to a struct; NULL unless the text is one JSON object and nothing else.
+
+    Read as the only element of a list, an object followed by other text is no valid JSON.
+    """
+    listed = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(listed) == 1, F.get(listed, 0))
+
+
 def parse_whole_number(c: Column | str) -> Column:
     """Text to BIGINT; NULL unless it is a signed whole number that fits."""
     digits = F.regexp_extract(_col(c), WHOLE_NUMBER_PATTERN, 1)

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.parsing import parse_json_object
 from tillsight.schemas import MERCHANT_BODY_SCHEMA, MERCHANT_DOCUMENT_KEYS, MERCHANT_FIELDS
 
 
 def _matches(body: Column) -> Column:
-    return F.from_json(body, MERCHANT_BODY_SCHEMA)["merchantSearchServiceResponse"]["response"]
+    return parse_json_object(body, MERCHANT_BODY_SCHEMA)["merchantSearchServiceResponse"]["response"]
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
@@ -130,6 +131,22 @@ def merchant_lookup_requests(lines: DataFrame, responses: DataFrame) -> DataFram
     return missing.select("store_id", lookup_request(F.col("store_id")).alias("request"))
 
 
+def merchant_answer_freshness(lines: DataFrame, responses: DataFrame, as_of: str | None = None, max_age_days: int = 90) -> DataFrame:
+    """Age of each store's newest usable answer, and whether to ask for it again.
+
+    Stores are those named in sales.  Ages count whole days up to ``as_of``, a
+    UTC time, or the latest answer of any store; later answers are ignored.
+    """
+    now = responses.agg(F.max("fetched_at")).scalar() if as_of is None else F.to_timestamp(F.lit(as_of))
+    usable = usable_responses(responses).where(F.col("fetched_at") <= now)
+    newest = usable.groupBy("store_id").agg(F.max("fetched_at").alias("answered_at"))
+    stores = lines.select("store_id").where("store_id is not null").distinct()
+    aged = stores.join(newest, "store_id", "left").withColumn(
+        "age_days", F.floor((F.unix_micros(now) - F.unix_micros("answered_at")) / 86_400_000_000)
+    )
+    return aged.withColumn("needs_lookup", F.coalesce(F.col("age_days") >= max_age_days, F.lit(True)))
+
+
 # Reference SQL (DuckDB, over the landed ``merchant_responses`` table).
 USABLE_RESPONSES_SQL = """
 SELECT store_id, fetched_at, body,
@@ -168,3 +185,11 @@ FROM ({MERCHANTS_SQL})
 """
 
 POSTAL_PREFIXES_SQL = f"SELECT store_id, split_part(postal_code, '-', 1) AS postal_prefix FROM ({MERCHANTS_SQL})"
+
+MERCHANT_ANSWER_FRESHNESS_SQL = f"""
+WITH newest AS (SELECT store_id, max(fetched_at) AS answered_at FROM ({USABLE_RESPONSES_SQL}) GROUP BY store_id)
+, aged AS (SELECT s.store_id, answered_at,
+                  ((SELECT epoch_us(max(fetched_at)) FROM merchant_responses) - epoch_us(answered_at)) // 86400000000 AS age_days
+           FROM (SELECT DISTINCT store_id FROM sales_export WHERE store_id IS NOT NULL) AS s LEFT JOIN newest USING (store_id))
+SELECT *, coalesce(age_days >= 90, true) AS needs_lookup FROM aged
+"""

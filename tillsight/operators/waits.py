@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.formatting import band
-from tillsight.functions.parsing import parse_wait
+from tillsight.functions.parsing import parse_json_object, parse_wait
 from tillsight.operators.aggregations import top_k
 from tillsight.schemas import QUEUE_BODY_SCHEMA
 
+# A wait given as a JSON number; it is put in quotes so that parsing keeps it as written.
+BARE_WAIT_PATTERN = r'("waitTime"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+RED_WAIT = 500
+
 
 def explode_queue_entries(polls: DataFrame) -> DataFrame:
     """One row per element of each poll's ``responseData.merchantList``, untyped.
@@ -18,10 +22,11 @@ def explode_queue_entries(polls: DataFrame) -> DataFrame:
     JSON number kept as written.  Bodies that are NULL, not JSON or without
     the list give no rows; a poll that landed twice gives its entries twice.
     """
+    as_text = F.regexp_replace("body", BARE_WAIT_PATTERN, '$1"$2"')
     listed = polls.select(
         "poll_id",
         "polled_at",
-        F.from_json("body", QUEUE_BODY_SCHEMA)["responseData"]["merchantList"].alias("_list"),
+        parse_json_object(as_text, QUEUE_BODY_SCHEMA)["responseData"]["merchantList"].alias("_list"),
     )
     return listed.select("poll_id", "polled_at", F.posexplode("_list").alias("_pos", "_e")).select(
         "poll_id",
@@ -74,6 +79,44 @@ def average_wait(samples: DataFrame, size: int = 5) -> DataFrame:
     return average_wait_from_sums(wait_sums(samples), size)
 
 
+def long_wait_episodes(samples: DataFrame, limit: int = RED_WAIT, gap_minutes: int = 30) -> DataFrame:
+    """Every stretch in which a queue's wait stayed at ``limit`` or above.
+
+    A lower sample ends an episode, as does a gap of more than ``gap_minutes``
+    between neighbouring samples.  Episodes are found within each queue and
+    day, then joined across midnight, so a busy queue is spread over many tasks.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    known = samples.where("name is not null and wait is not null").groupBy("name", "polled_at").agg(F.max("wait").alias("wait"))
+    day = Window.partitionBy("name", "day").orderBy("polled_at")
+    high = F.col("wait") >= limit
+    placed = known.withColumn("day", F.floor(F.unix_seconds("polled_at") / 86400)).withColumns({
+        "before": F.lag("polled_at").over(day),
+        "after": F.lead("polled_at").over(day),
+        "was_high": F.lag(high, 1, False).over(day),
+    })
+    goes_on = F.col("was_high") & (F.unix_micros("polled_at") - F.unix_micros("before") <= gap)
+    runs = placed.withColumn("run", F.count_if(high & ~F.coalesce(goes_on, F.lit(False))).over(day)).where(high)
+    runs = runs.groupBy("name", "day", "run").agg(
+        F.min("polled_at").alias("started_at"),
+        F.max("polled_at").alias("ended_at"),
+        F.count("*").alias("samples"),
+        F.max("wait").alias("peak_wait"),
+        F.bool_or(F.col("before").isNull()).alias("opens_day"),
+        F.bool_or(F.col("after").isNull()).alias("closes_day"),
+    )
+    queue = Window.partitionBy("name").orderBy("started_at")
+    near = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(queue)) <= gap
+    same = F.coalesce(F.col("opens_day") & F.lag("closes_day").over(queue) & near, F.lit(False))
+    joined = runs.withColumn("same", same).withColumn("episode", F.count_if(~F.col("same")).over(queue))
+    return joined.groupBy("name", "episode").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("samples").alias("samples"),
+        F.max("peak_wait").alias("peak_wait"),
+    ).drop("episode")
+
+
 # Reference SQL (DuckDB, over the landed ``queue_polls`` table).
 QUEUE_ENTRIES_SQL = r"""
 SELECT poll_id, polled_at, CAST(i AS BIGINT) AS position,
@@ -114,3 +157,13 @@ SELECT name, avg_wait, {_BAND_SQL.format(v='avg_wait')} AS band FROM (
 WAIT_DOCUMENTS_SQL = f"""
 SELECT name, wait, epoch_ms(polled_at) AS timestamp FROM ({WAIT_SAMPLES_SQL})
 """
+
+LONG_WAIT_EPISODES_SQL = f"""
+WITH samples AS (SELECT name, polled_at, max(wait) AS wait FROM ({WAIT_SAMPLES_SQL})
+                 WHERE name IS NOT NULL AND wait IS NOT NULL GROUP BY name, polled_at)
+, marked AS (SELECT *, coalesce(lag(wait) OVER w < 500 OR polled_at - lag(polled_at) OVER w > INTERVAL 30 MINUTE, true) AS starts
+             FROM samples WINDOW w AS (PARTITION BY name ORDER BY polled_at))
+, numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY name ORDER BY polled_at) AS episode FROM marked)
+SELECT name, min(polled_at) AS started_at, max(polled_at) AS ended_at, count(*) AS samples, max(wait) AS peak_wait
+FROM numbered WHERE wait >= 500 GROUP BY name, episode
+"""

@@ -22,6 +22,7 @@ from tillsight.operators.conform import conform_sales, validate_sales_export
 from tillsight.operators.geo import locate_invoices, postal_centroids, store_locations
 from tillsight.operators.invoices import INVOICE_COLUMNS, product_lines, rollup_export_lines
 from tillsight.operators.merchants import parse_merchants
+from tillsight.operators.products import product_catalogue
 from tillsight.sources.files import read_postal_file, read_sales_csv
 from tillsight.sources.sinks import write_table
 from tillsight.sources.tables import (
@@ -43,7 +44,7 @@ def month_of(ts: str) -> F.Column:
 
 
 def read_sales(spark: SparkSession, path: str, fmt: str = "parquet", with_store: bool = True) -> DataFrame:
-    """Raw export lines with ``line_no`` and the text fields.
+    """Raw export lines with ``line_no``, ``source_file`` and the text fields.
 
     ``fmt="parquet"`` reads the landed export table, ``fmt="csv"`` export
     files, numbering lines in file order.
@@ -52,7 +53,7 @@ def read_sales(spark: SparkSession, path: str, fmt: str = "parquet", with_store:
         raw = read_sales_export(spark, path)
         return raw if with_store else raw.drop("store_id")
     if fmt == "csv":
-        return read_sales_csv(spark, path, with_store=with_store).withColumnRenamed("line_seq", "line_no")
+        return read_sales_csv(spark, path, with_store=with_store, with_file=True).withColumnRenamed("line_seq", "line_no")
     raise ValueError(f"unknown sales format {fmt!r}")
 
 
@@ -103,12 +104,15 @@ def load_postal_centroids(spark: SparkSession, postal_path: str, out_path: str,
     write_table(centroids, out_path, "overwrite")
 
 
+def build_product_catalogue(spark: SparkSession, sales_path: str, out_path: str, sales_format: str = "parquet") -> None:
+    """Rebuild the product table from the sales lines, replacing the previous one."""
+    write_table(product_catalogue(conform_sales(read_sales(spark, sales_path, sales_format))), out_path, "overwrite")
+
+
 def quarantine_sales_export(spark: SparkSession, sales_path: str, out_path: str,
                             mode: str = "append", sales_format: str = "parquet") -> None:
     """Write export lines that fail typing or lack an invoice number to their own table."""
     raw = read_sales(spark, sales_path, sales_format)
-    if "source_file" not in raw.columns:
-        raw = raw.withColumn("source_file", F.input_file_name())
     write_table(validate_sales_export(raw), out_path, mode)
 
 

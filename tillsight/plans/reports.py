@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import utc_day
@@ -31,6 +31,7 @@ from tillsight.operators.aggregations import (
 from tillsight.operators.filters import TimeBound, filter_term, filter_time_range, has_term, in_time_range
 from tillsight.operators.geo import filter_bounding_box, geohash_grid
 from tillsight.operators.trends import linear_forecast
+from tillsight.schemas import MONEY
 
 
 
@@ -311,6 +312,21 @@ def return_rate_by_product(product_lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention_cohorts(invoices: DataFrame) -> DataFrame:
+    """How many of the customers won in each month buy again in later months, and for how much."""
+    bought = invoices.where(
+        keyword_ok("customer_id") & F.col("invoice_ts").isNotNull() & F.col("invoice_no").isNotNull() & ~F.col("invoice_no").startswith("C")
+    )
+    months = bought.groupBy("customer_id", F.trunc("invoice_ts", "month").alias("month")).agg(F.sum("total_price").alias("revenue"))
+    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = F.months_between("month", "cohort_month").cast("bigint")
+    cohorts = months.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count("*").alias("customers"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue")
+    )
+    won = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return cohorts.select("cohort_month", "months_since", "customers", (F.col("customers") / won).alias("share"), "revenue")
+
+
 def repeat_customers_by_month(invoices: DataFrame) -> DataFrame:
     """Per UTC month: customers who bought, how many bought for the first time, and the share returning.
 
@@ -602,3 +618,16 @@ FROM ({waits_sql.WAIT_SAMPLES_SQL})
 WHERE name IS NOT NULL AND wait IS NOT NULL
 GROUP BY 1, 2
 """
+
+CUSTOMER_RETENTION_COHORTS_SQL = _REPORT_TABLES + f"""
+, bought AS (SELECT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month, total_price
+             FROM invoices
+             WHERE {_keyword('customer_id')} AND invoice_ts IS NOT NULL AND invoice_no IS NOT NULL
+               AND NOT starts_with(invoice_no, 'C'))
+, first AS (SELECT customer_id, min(month) AS cohort_month FROM bought GROUP BY customer_id)
+, sizes AS (SELECT cohort_month, count(*) AS won FROM first GROUP BY cohort_month)
+SELECT cohort_month, datediff('month', cohort_month, month) AS months_since, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) / any_value(won)::DOUBLE AS share, {_money('total_price')} AS revenue
+FROM bought JOIN first USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month
+"""

@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import aggregations, conform, filters, geo, invoices, merchants, waits
+from tillsight.operators import aggregations, conform, filters, geo, invoices, merchants, products, waits
 from tillsight.operators.trends import customer_pareto, product_trend_direction
 from tillsight.plans import dashboard as dashboard_plan
 from tillsight.plans import exports, imports, reports
@@ -419,4 +419,31 @@ def run_wait_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.wait_by_hour_of_day(Workspace(spark, tables_dir).samples)
 
 
+def run_build_product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_folder(spark, "products")
+    imports.build_product_catalogue(spark, Tables(spark, tables_dir).path("sales_export"), out)
+    return spark.read.parquet(out)
+
+
+def run_match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.match_returns(Workspace(spark, tables_dir).lines)
+
+
+def run_related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.related_products(Workspace(spark, tables_dir).item_sets)
+
+
+def run_customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_retention_cohorts(Workspace(spark, tables_dir).invoices)
+
+
+def run_long_wait_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return waits.long_wait_episodes(Workspace(spark, tables_dir).samples)
+
+
+def run_merchant_answer_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return merchants.merchant_answer_freshness(t.sales_export(), t.merchant_responses())
+
+
 __all__ = [name for name in dir() if name.startswith("run_")] + ["Workspace"]
