@@ -169,6 +169,35 @@ def test_repeated_lines_keep_the_first(spark):
     assert left[1] == rows[1][1] and left[2] == "alone" and left[4] is None and left[5] == ""
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            above, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, above + (x != y))
+    return row[-1]
+
+
+def test_similar_lines_are_found(spark):
+    draw = random.Random(11)
+    words = ["".join(draw.choices("abcdefghijklmnoprstuvw", k=draw.randint(2, 9))) for _ in range(500)]
+    found, pairs = [], []
+    for i in range(240):
+        line = draw.choices(words, k=5 + i % 26)
+        other = [*line]
+        other[draw.randrange(len(line))] = draw.choice(words)
+        if i % 2:  # a wrong letter in place of a wrong word
+            other = [*" ".join(line)]
+            other[draw.randrange(len(other))] = "z"
+        line, other = " ".join(line), "".join(other) if i % 2 else " ".join(other)
+        if line != other and edit_distance(line, other) <= 0.2 * max(len(line), len(other)) + 1e-9:
+            pairs.append((2 * i, 2 * i + 1))
+        found += [(2 * i, line, None), (2 * i + 1, other, None)]
+    group = {r.doc_id: r.group_id for r in lines.repeated_lines(spark.createDataFrame(found, DOCS)).collect()}
+    assert len(pairs) > 150
+    assert sum(group[a] == group[b] for a, b in pairs) >= 0.98 * len(pairs)
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [
         ("LICENSE", "Released under the MIT License."), ("a/b/LICENSE.txt", "Licensed under the Apache License, Version 2.0."),
