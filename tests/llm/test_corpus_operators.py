@@ -178,12 +178,12 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_similar_lines_are_found(spark):
+def test_similar_lines_of_any_length_are_found(spark):
     draw = random.Random(11)
     words = ["".join(draw.choices("abcdefghijklmnoprstuvw", k=draw.randint(2, 9))) for _ in range(500)]
     found, pairs = [], []
     for i in range(240):
-        line = draw.choices(words, k=5 + i % 26)
+        line = draw.choices(words, k=1 + i % 30)
         other = [*line]
         other[draw.randrange(len(line))] = draw.choice(words)
         if i % 2:  # a wrong letter in place of a wrong word
@@ -193,8 +193,10 @@ def test_similar_lines_are_found(spark):
         if line != other and edit_distance(line, other) <= 0.2 * max(len(line), len(other)) + 1e-9:
             pairs.append((2 * i, 2 * i + 1))
         found += [(2 * i, line, None), (2 * i + 1, other, None)]
+    long = draw.choices(words, k=9_000)
+    found += [(1000, " ".join(long), None), (1001, " ".join([*long[:4_000], "changed", *long[4_001:]]), None)]
     group = {r.doc_id: r.group_id for r in lines.repeated_lines(spark.createDataFrame(found, DOCS)).collect()}
-    assert len(pairs) > 150
+    assert len(pairs) > 150 and group[1000] == group[1001]
     assert sum(group[a] == group[b] for a, b in pairs) >= 0.98 * len(pairs)
 
 
