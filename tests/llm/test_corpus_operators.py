@@ -64,6 +64,19 @@ def test_mix_meets_targets(docs):
     assert mixing.mix_documents(docs).count() == plan["copies"].sum()
 
 
+def test_rows_without_or_with_shared_ids_are_rows_of_their_own(spark):
+    """Made-up rows, half of them without an id and half with the same one."""
+    texts = [f"word{i} " * (i + 1) for i in range(12)]
+    rows = spark.createDataFrame([((None, 7)[i % 2], t, "a") for i, t in enumerate(texts)], DOCS)
+    mixed = Counter(r.text for r in mixing.mix_documents(rows).collect())
+    assert max(mixed.values()) <= 2 and sum(mixed.values()) == mixing.plan_mix(rows).agg(F.sum("copies")).first()[0]
+    copies = spark.createDataFrame([(i, "the same text in every row", "a") for i in (None, None, 3, 3, 5)], DOCS)
+    assert [r.doc_id for r in simhash.keep_one_of_each(copies).collect()] == [3]
+    insults = spark.createDataFrame([(None, "idiot", "a"), (1, "idiot", "a"), (1, "thanks", "a"), (None, None, "a")], DOCS)
+    left = toxicity.drop_toxic(insults, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert left.columns == insults.columns and {r.text for r in left.collect()} == {"thanks", None}
+
+
 def test_shards_are_balanced_and_gapless(docs):
     twice = docs.unionByName(docs.where("doc_id < 3")).withColumn("shard", F.lit("other"))
     placed = sharding.shard_documents(twice, shards=4).toPandas()

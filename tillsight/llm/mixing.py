@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.ordering import in_global_order
+from tillsight.llm.ordering import in_global_order, with_row_keys
 from tillsight.session import store_for_reuse
 
 WEIGHTS = (3, 1, 2)
@@ -81,8 +81,8 @@ def whole_copies(size: np.ndarray, docs: np.ndarray, rate: np.ndarray, most: int
     return copies
 
 
-def plan_mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = 1.5, most: int = 2, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Copies that the mix takes of each document: ``doc_id, size, source_size, target, copies``.
+def plan_mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = 1.5, most: int = 2, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", keep: Sequence[str] = ()) -> DataFrame:
+    """Copies that the mix takes of each document: ``doc_id, size, source_size, target, copies`` and the columns ``keep``.
 
     A size is the number of words of the text, 0 for a null text.  Documents of
     one source and size are alike to the balance, so each source is solved over
@@ -92,6 +92,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = 1
     Texts without words are taken once.
     """
     sized = docs.select(
+        *keep,
         F.col(id_col).alias("doc_id"),
         F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -115,14 +116,15 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = 1
     place = F.col("row_index") - F.col("first")
     odd = (place < F.col("taken") % F.col("docs")).cast("long")
     return ordered.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))).select(
-        "doc_id", "size", "source_size", "target", (F.floor(F.col("taken") / F.col("docs")) + odd).alias("copies")
+        "doc_id", "size", "source_size", "target", (F.floor(F.col("taken") / F.col("docs")) + odd).alias("copies"), *keep
     )
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with each row repeated as often as :func:`plan_mix` says, 0 times included; ids must be unique."""
-    plan = plan_mix(docs, **options).select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    taken = docs.join(plan.where("_copies > 0"), docs[options.get("id_col", "doc_id")].eqNullSafe(F.col("_id")))
+    """``docs`` with each row repeated as often as :func:`plan_mix` says, 0 times included."""
+    keyed = with_row_keys(docs)
+    plan = plan_mix(keyed, keep=["_row"], **options).select("_row", F.col("copies").alias("_copies"))
+    taken = keyed.join(plan.where("_copies > 0"), "_row")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 

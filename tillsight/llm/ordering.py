@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tillsight.session import store_for_reuse
 
 
+def with_row_keys(rows: DataFrame) -> DataFrame:
+    """``rows``, stored with a number of its own for each in ``_row``, by which results find their row whatever its id."""
+    return store_for_reuse(rows.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+
+
 def in_global_order(rows: DataFrame, order_by: list[str], amount: str | None = None) -> DataFrame:
     """``rows`` with ``row_index`` (from 0) and, for ``amount``, its sum over all earlier rows.
 

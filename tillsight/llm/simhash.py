@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
+from tillsight.llm.ordering import with_row_keys
 from tillsight.session import store_for_reuse
 
 BITS = 64
@@ -202,10 +203,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: in
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the rows with the least id stay, rows without an id always."""
-    groups = near_duplicates(docs, id_col=id_col, **options)
-    extra = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(extra, docs[id_col] == extra["_id"], "left_anti")
+    """``docs`` without near-duplicates: of each group one row stays, that with the least id; rows without an id come last."""
+    keyed = with_row_keys(docs)
+    place = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), "_row")
+    groups = near_duplicates(keyed.withColumn("_place", place), id_col="_place", **options)
+    extra = groups.where("doc_id._row != component_id._row").select("doc_id._row")
+    return keyed.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import pandas as pd
@@ -144,8 +144,8 @@ def fold(id_col: str):
 HELD_OUT = 2
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """Toxicity of every row: ``doc_id, held_out, score``, the score being a probability.
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_rows: int = TRAINING_ROWS, keep: Sequence[str] = ()) -> DataFrame:
+    """Toxicity of every row: ``doc_id, held_out, score``, the score being a probability, and the columns ``keep``.
 
     Trees learn from the labelled documents of folds 0 and 1; isotonic
     regression on those of fold 3 turns their output into probabilities.  Fold
@@ -155,34 +155,35 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     insults among the words.  Null and empty texts score like any text without
     features.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"), *keep)
     drawn = (
         labels.where(F.col("toxic").isin(0, 1) & (fold("doc_id") != HELD_OUT))
         .select("doc_id", F.col("toxic").cast("double").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training_rows)
     )
-    sample = store_for_reuse(texts.join(drawn, "doc_id"), "toxicity-sample")
+    sample = store_for_reuse(texts.drop(*keep).join(drawn, "doc_id"), "toxicity-sample")
     learned = learned_lexicon(sample.where(fold("doc_id") < HELD_OUT))
     sample = store_for_reuse(with_features(sample, "_text", learned), "toxicity-sample").withColumn("features", array_to_vector("_features"))
     taught, checked = (sample.where(part).coalesce(4) for part in (fold("doc_id") < HELD_OUT, fold("doc_id") > HELD_OUT))
     kinds = [part.agg(F.min("label"), F.max("label")).first() for part in (taught, checked)]
     measured = with_features(texts, "_text", learned)
-    rows = measured.select("doc_id", (fold("doc_id") == HELD_OUT).alias("held_out"), "_features")
+    rows = measured.select("doc_id", (fold("doc_id") == HELD_OUT).alias("held_out"), "_features", *keep)
     if any((low, high) != (0.0, 1.0) for low, high in kinds):
-        return rows.select("doc_id", "held_out", F.element_at("_features", 1).alias("score"))
+        return rows.select("doc_id", "held_out", F.element_at("_features", 1).alias("score"), *keep)
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, minInstancesPerNode=5, seed=42).fit(taught)
     raw = vector_to_array("probability")[1].alias("raw")
     steps = IsotonicRegression(featuresCol="raw", predictionCol="calibrated").fit(trees.transform(checked).select("label", raw))
-    judged = trees.transform(rows.withColumn("features", array_to_vector("_features"))).select("doc_id", "held_out", raw)
+    judged = trees.transform(rows.withColumn("features", array_to_vector("_features"))).select("doc_id", "held_out", raw, *keep)
     # Calibration is flat between steps; a trace of the trees' own output keeps the order there.
-    return steps.transform(judged).select("doc_id", "held_out", (0.99 * F.col("calibrated") + 0.01 * F.col("raw")).alias("score"))
+    return steps.transform(judged).select("doc_id", "held_out", (0.99 * F.col("calibrated") + 0.01 * F.col("raw")).alias("score"), *keep)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC_FROM, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without those that score ``toxic_from`` or more; rows without an id stay."""
-    toxic = score_toxicity(docs, labels, id_col=id_col, **options).where(F.col("score") >= toxic_from)
-    return docs.join(toxic.select(F.col("doc_id").alias("_id")).distinct(), docs[id_col] == F.col("_id"), "left_anti")
+    """``docs`` without those that score ``toxic_from`` or more."""
+    whole = docs.withColumn("_whole", F.struct(*docs.columns))
+    scored = score_toxicity(whole, labels, id_col=id_col, keep=["_whole"], **options)
+    return scored.where(F.col("score") < toxic_from).select("_whole.*")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
