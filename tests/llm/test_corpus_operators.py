@@ -223,6 +223,15 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert found["a/b/c/y.py"] == ("Apache-2.0", "directory") and found["a/b/z.py"] == ("GPL-3.0", "file")
 
 
+def test_reserved_rights_are_a_statement_of_their_own(spark):
+    files = [
+        ("LICENSE", "Released under the MIT License."), ("a.py", "# Copyright (c) 2020 Example Trading Company of Somewhere.  All rights reserved.\ncode"),
+        ("b.py", "All rights reserved.\nLicensed under the Apache License, Version 2.0."), ("c.py", "No rights reserved."),
+    ]
+    found = {r.path: (r.licence, r.basis) for r in licences.file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found["a.py"] == (licences.RESERVED, "file") and found["b.py"] == ("Apache-2.0", "file") and found["c.py"] == ("MIT", "directory")
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id string, text string")

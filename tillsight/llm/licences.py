@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillsight.session import store_for_reuse
 
+#: Name for files whose owners grant nothing.
+RESERVED = "LicenseRef-All-Rights-Reserved"
 #: Notices by which files state common licences, with their SPDX names.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -22,9 +24,10 @@ TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    (RESERVED, "All rights reserved."),
 )
 #: Words of which a line must have one to be read as a licence notice.
-NOTICE = r"(?i)licen[sc]e|copyright|permission is hereby|redistribution and use|creative commons"
+NOTICE = r"(?i)licen[sc]e|copyright|permission is hereby|redistribution and use|creative commons|all\s+rights\s+reserved"
 #: Cosine from which a notice states the licence of a template.
 SIMILAR = 0.5
 #: File names that give the licence of their directory.
@@ -41,7 +44,9 @@ def stated_licences(files: DataFrame, templates: Sequence[tuple[str, str]] = TEM
     Every line of the whole text that names a licence is a notice.  Notices and
     templates are compared by the cosine of their TF-IDF vectors, the weights
     coming from all notices of all files.  Equal notices are compared once.
-    A file has the licence of its best notice, ties by name.
+    A file has the licence of its best notice, ties by name.  Rights are
+    reserved only in those words, whatever else the notice says, and only where
+    the file grants no licence: many licence texts start with them.
     """
     lines = files.select("path", F.explode(F.split("text", "\n")).alias("notice")).where(F.col("notice").rlike(NOTICE))
     lines = store_for_reuse(lines.withColumn("notice", F.array_join(_terms(F.col("notice")), " ")), "licence-notices")
@@ -64,9 +69,9 @@ def stated_licences(files: DataFrame, templates: Sequence[tuple[str, str]] = TEM
         .join(norms, "notice")
         .join(lengths, "model")
         .withColumn("cosine", F.col("product") / F.col("norm") / F.col("length"))
-        .where(F.col("cosine") >= similar)
+        .where(F.when(F.col("licence") == RESERVED, F.col("notice").contains("all rights reserved")).otherwise(F.col("cosine") >= similar))
     )
-    best = F.min(F.struct((-F.col("cosine")).alias("far"), "licence"))
+    best = F.min(F.struct((F.col("licence") == RESERVED).alias("reserved"), (-F.col("cosine")).alias("far"), "licence"))
     known = matched.groupBy("notice").agg(best.alias("best"))
     found = lines.join(known, "notice").groupBy("path").agg(F.min("best").alias("best"))
     return found.select("path", "best.licence", (-F.col("best.far")).alias("cosine"))
