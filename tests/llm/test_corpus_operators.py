@@ -165,6 +165,16 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert found[found.query_id == 7].sort_values("rank")["vec_id"].tolist()[:2] == [8, 9]
 
 
+def test_lonely_vectors_get_all_their_neighbours(spark):
+    draw = np.random.default_rng(2)
+    vectors = np.concatenate([draw.normal([9, 0, 0, 0], 0.1, (989, 4)), draw.normal([0, 9, 0, 0], 0.1, (10, 4)), [[0, 0, -9, 0]]])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id >= 980"), list_size=50).toPandas()
+    assert found.groupby("query_id").size().to_dict() == {i: 20 for i in range(980, 1000)}
+    few = neighbours.nearest_neighbours(table.where("vec_id >= 990"), table.where("vec_id >= 990")).toPandas()
+    assert set(few.groupby("query_id").size()) == {9}
+
+
 def test_toxicity_separates_held_out_documents(spark, texts):
     prose = [t for t in texts if t]
     rows = [(i, f"{prose[i % 60]} {'you stupid idiot, zorgle' if i % 5 == 0 else 'thanks'}", None) for i in range(600)] + [(1000, None, None), (1001, "", None)]

@@ -172,7 +172,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     stored in the list of its nearest centroid and, near a boundary, in a few more.
     A query reads the lists whose centroids are about as near as the
     nearest.  Its nearest list comes first; the others return only what can
-    still displace a vector found there.  Lists and their queries are cut into blocks of bounded size, each pair of which is one task's work.
+    still displace a vector found there.  A query that has found fewer than ``nearest`` vectors
+    then reads its ``PROBES`` nearest lists however far they are, and if need be all lists.  Lists and their queries are cut into blocks of bounded size, each pair of which is one task's work.
     Null vectors, zero vectors, vectors with null or non-finite components and
     vectors of another length than most take no part, stored or asked.
     """
@@ -205,7 +206,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
         F.get(F.sort_array(F.collect_list("score"), asc=False), nearest - 1).alias("floor")
     )
     others = probes.where("turn > 0").join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
-    found = first.unionByName(_compared(posted, others, nearest))
+    found = store_for_reuse(first.unionByName(_compared(posted, others, nearest)), "found-neighbours")
+    every_list = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lists - 1).cast("long")))
+    for widest in (False, True):
+        served = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("found")).where(F.col("found") >= nearest)
+        lonely = store_for_reuse(asked.join(served, F.col("vec_id") == F.col("query_id"), "left_anti"), "lonely-queries")
+        if lonely.isEmpty():
+            break
+        wider = lonely.withColumn("list", every_list) if widest else lonely.mapInPandas(_lists_of(graph, None, PROBES, np.inf), columns)
+        wider = store_for_reuse(wider.withColumn("floor", F.lit(float("-inf"))), "wider-probes")
+        found = store_for_reuse(found.unionByName(_compared(posted, wider, nearest)), "found-neighbours")
     ranked = found.distinct().groupBy("query_id").agg(
         F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, nearest).alias("best")
     )
