@@ -13,14 +13,8 @@ from tests.conftest import data_root
 from tests.results import assert_same_rows, rows_of_spark
 from tillsight.operators.waits import average_wait, wait_samples
 from tillsight.plans import dashboard as dashboard_plan
-from tillsight.plans import imports, reports, runs
-from tillsight.plans.upsert import (
-    compact_invoice_segments,
-    latest_compaction,
-    merged_files,
-    upsert_invoice_batches,
-    upserted_invoices,
-)
+from tillsight.plans import imports, reports, runs, upsert
+from tillsight.plans.upsert import merged_files, upsert_invoice_batches, upserted_invoices
 from tillsight.streaming.waits import (
     current_panel,
     ingest_wait_stream,
@@ -132,33 +126,6 @@ def test_upsert_resumes_and_equals_full_import(spark, tmp_path):
     assert one.merchant.city == "Sample Town" and (one.lat, one.lon) == (42.5, -71.25)
 
 
-def test_compacted_merge_equals_full_import(spark, tmp_path):
-    paths = _small_tables(spark, tmp_path)
-    table = str(tmp_path / "invoices")
-    args = (spark, paths["sales_export"], paths["merchant_responses"], paths["postal_codes"], table)
-    assert latest_compaction(spark, table) is None
-    assert upsert_invoice_batches(*args, max_batches=2, compact_every=2) == ["shop/2023-01.csv", "shop/2023-02.csv"]
-    assert latest_compaction(spark, table)[0] == 1
-    # The corrections merge against the compacted segment, not the two it replaces.
-    assert upsert_invoice_batches(*args, compact_every=2) == ["shop/corrections.csv"]
-    assert latest_compaction(spark, table)[0] == 1
-
-    full = str(tmp_path / "full")
-    imports.import_sales_invoices(*args[:4], full, mode="overwrite")
-    expected = rows_of_spark(spark.read.parquet(full).select(*imports.LOCATED_INVOICE_COLUMNS))
-    assert_same_rows(rows_of_spark(upserted_invoices(spark, table)), expected, "compacted once")
-    # A compaction that stopped before its log record: its (here wrong) rows are never read.
-    (spark.read.parquet(f"{table}/segments/batch=0").drop("attempt")
-     .withColumn("total_price", F.lit(999).cast("decimal(38,4)"))
-     .write.parquet(f"{table}/segments/batch=2/attempt=corphan"))
-    assert_same_rows(rows_of_spark(upserted_invoices(spark, table)), expected, "orphan ignored")
-    assert compact_invoice_segments(spark, table) == 2
-    assert compact_invoice_segments(spark, table) == 2
-    assert_same_rows(rows_of_spark(upserted_invoices(spark, table)), expected, "compacted twice")
-    segments = tmp_path / "invoices" / "segments"
-    assert sum(1 for _ in segments.glob("batch=*/attempt=*")) == 6
-
-
 def test_files_that_land_late_or_alone_join_their_invoices(spark, tmp_path):
     paths = _small_tables(spark, tmp_path)
     lines = spark.read.parquet(paths["sales_export"])
@@ -183,9 +150,9 @@ def test_files_that_land_late_or_alone_join_their_invoices(spark, tmp_path):
         assert upsert_invoice_batches(spark, landing(f"only{i}", name), answers, others[1], alone) == [name]
     assert_same_rows(rows_of_spark(upserted_invoices(spark, alone)), expected, "alone")
 
-    # The second month lands after the others were merged and compacted.
+    # The second month lands after the others were merged.
     late = str(tmp_path / "late")
-    upsert_invoice_batches(spark, landing("early", names[0], names[2]), *others, late, compact_every=2)
+    upsert_invoice_batches(spark, landing("early", names[0], names[2]), *others, late)
     assert upsert_invoice_batches(spark, paths["sales_export"], *others, late) == [names[1]]
     assert_same_rows(rows_of_spark(upserted_invoices(spark, late)), expected, "late")
 
@@ -279,23 +246,46 @@ def test_plans_stay_on_the_jvm(spark, tables_dir):
     assert "BroadcastHashJoin" in located_plan or "BroadcastExchange" in located_plan
 
 
-def test_interrupted_merge_is_redone_without_deleting(spark, tmp_path):
-    from tillsight.plans.upsert import merge_batch
-
+@pytest.mark.parametrize("stopped_at", ["stage_file", "_replace_partitions"])
+def test_interrupted_merge_is_resumed(spark, tmp_path, monkeypatch, stopped_at):
+    """A run stops before its second file counts as merged, or between that and the change of the table."""
     paths = _small_tables(spark, tmp_path)
-    table = tmp_path / "invoices"
-    args = (spark, paths["sales_export"], paths["merchant_responses"], paths["postal_codes"], str(table))
+    table = str(tmp_path / "invoices")
+    args = (spark, paths["sales_export"], paths["merchant_responses"], paths["postal_codes"], table)
     upsert_invoice_batches(*args, max_batches=1)
-    # A run that stops after writing the second file's segment but before its log record.
-    raw = spark.read.parquet(paths["sales_export"])
-    orphan = merge_batch(spark, raw.where(F.col("source_file") == "shop/2023-02.csv"), str(table), 1,
-                         merged_files(spark, str(table)))
-    assert upsert_invoice_batches(*args) == ["shop/2023-02.csv", "shop/corrections.csv"]
-    assert (table / "segments" / "batch=1" / f"attempt={orphan}").exists()
+    step = getattr(upsert, stopped_at)
+
+    def stop(*given):
+        if stopped_at == "stage_file":
+            step(*given)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(upsert, stopped_at, stop)
+        upsert_invoice_batches(*args)
+    left = ["shop/corrections.csv"] if stopped_at == "_replace_partitions" else ["shop/2023-02.csv", "shop/corrections.csv"]
+    assert upsert_invoice_batches(*args) == left
     full = str(tmp_path / "full")
     imports.import_sales_invoices(*args[:4], full, mode="overwrite")
     expected = spark.read.parquet(full).select(*imports.LOCATED_INVOICE_COLUMNS)
-    assert_same_rows(rows_of_spark(upserted_invoices(spark, str(table))), rows_of_spark(expected), "redone")
+    assert_same_rows(rows_of_spark(upserted_invoices(spark, table)), rows_of_spark(expected), "resumed")
+
+
+def test_merge_replaces_only_the_partitions_of_its_invoices(spark, tmp_path):
+    paths = _small_tables(spark, tmp_path)
+    table = tmp_path / "invoices"
+    stores = (paths["merchant_responses"], paths["postal_codes"], str(table))
+    line = spark.read.parquet(paths["sales_export"]).limit(1)
+    for i, numbers in enumerate([["1000001", "2000001"], ["C1000002"]]):
+        rows = [line.withColumns({"invoice_no": F.lit(n), "source_file": F.lit(f"{i}.csv")}) for n in numbers]
+        rows[0].unionByName(rows[-1]).write.parquet(str(tmp_path / f"export{i}"))
+    upsert_invoice_batches(spark, str(tmp_path / "export0"), *stores)
+    before = {p.parent.name: p.name for p in table.glob("invoices/part=*/*.parquet")}
+    upsert_invoice_batches(spark, str(tmp_path / "export1"), *stores)
+    after = {p.parent.name: p.name for p in table.glob("invoices/part=*/*.parquet")}
+    assert len(before) == 2 and before.keys() == after.keys()
+    assert sum(before[p] == after[p] for p in before) == 1
+    assert not any((table / "staged").iterdir())
 
 
 def test_product_reports_build_no_full_item_lists(spark, tables_dir):

@@ -71,13 +71,12 @@ def shift_dates(
     return lines.withColumn(out_col, shifted)
 
 
-def validate_sales_export(raw: DataFrame) -> DataFrame:
-    """Quarantine report: export lines with a problem, one row per line.
+def line_problems() -> Column:
+    """What is wrong with a raw export line.
 
-    ``problems`` lists, in order, each of quantity, invoice_date and
-    unit_price whose text is non-NULL but does not parse, then invoice_no
-    when it is missing.  A NULL field is not a parse problem; repeated lines
-    are reported each time.
+    Lists, in order, each of quantity, invoice_date and unit_price whose text
+    is non-NULL but does not parse, then invoice_no when it is missing.  A
+    NULL field is not a parse problem.
     """
     checks = [
         (F.col("quantity").isNotNull() & parse_whole_number("quantity").isNull(), "quantity"),
@@ -85,9 +84,12 @@ def validate_sales_export(raw: DataFrame) -> DataFrame:
         (F.col("unit_price").isNotNull() & parse_price("unit_price").isNull(), "unit_price"),
         (F.col("invoice_no").isNull(), "invoice_no"),
     ]
-    return raw.select("line_no", "source_file", problem_list(checks).alias("problems")).where(
-        F.size("problems") > 0
-    )
+    return problem_list(checks)
+
+
+def validate_sales_export(raw: DataFrame) -> DataFrame:
+    """Quarantine report: export lines with a problem (:func:`line_problems`), one row per line, repeats included."""
+    return raw.select("line_no", "source_file", line_problems().alias("problems")).where(F.size("problems") > 0)
 
 
 # Reference SQL (DuckDB, over the landed ``sales_export`` table): the typed

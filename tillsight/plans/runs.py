@@ -14,6 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import aggregations, conform, filters, geo, invoices, merchants, products, waits
+from tillsight.operators.demand import forecast_demand, weekly_units
+from tillsight.operators.segments import customer_activity, segment_customers
 from tillsight.operators.trends import customer_pareto, product_trend_direction
 from tillsight.plans import dashboard as dashboard_plan
 from tillsight.plans import exports, imports, reports
@@ -130,7 +132,6 @@ def run_upsert_invoice_batches(spark: SparkSession, tables_dir: str) -> DataFram
     out = job_folder(spark, "upserted_invoices")
     upsert_invoice_batches(
         spark, t.path("sales_export"), t.path("merchant_responses"), t.path("postal_codes"), out,
-        compact_every=8,
     )
     return upserted_invoices(spark, out)
 
@@ -446,4 +447,12 @@ def run_merchant_answer_freshness(spark: SparkSession, tables_dir: str) -> DataF
     return merchants.merchant_answer_freshness(t.sales_export(), t.merchant_responses())
 
 
+def run_forecast_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_demand(weekly_units(Workspace(spark, tables_dir).lines))
+
+
+def run_segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segment_customers(customer_activity(Workspace(spark, tables_dir).invoices))
+
+
 __all__ = [name for name in dir() if name.startswith("run_")] + ["Workspace"]
