@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tillsight.functions.geohash import geohash
 from tillsight.operators.aggregations import significant_terms
 from tillsight.operators.conform import conform_sales, shift_dates
-from tillsight.operators.geo import locate_invoices, postal_centroids, store_locations
+from tillsight.operators.filters import filter_term
+from tillsight.operators.geo import filter_bounding_box, locate_invoices, postal_centroids, store_locations
 from tillsight.operators.invoices import product_lines, rollup_invoices
-from tillsight.operators.merchants import parse_merchants
-from tillsight.operators.waits import average_wait, wait_samples
+from tillsight.operators.merchants import merchant_answer_freshness, parse_merchants
+from tillsight.operators.waits import average_wait, explode_queue_entries, wait_samples
 from tillsight.plans import reports
 from tillsight.sources.files import read_postal_file, read_sales_csv
+from tillsight.sources.sinks import write_table
 
 # A made-up sales export: quoted commas, a doubled quote, a return, a bad
 # quantity, a missing date, unpadded and four-digit-year dates.
@@ -273,3 +275,48 @@ def test_a_forecast_of_no_days_is_empty(spark):
     daily = spark.sql("SELECT DATE'2023-01-01' + CAST(id AS INT) AS day, id AS y FROM range(5)")
     assert linear_forecast(daily, "y", horizon=0).count() == 0
     assert linear_forecast(daily, "y", horizon=2).count() == 2
+
+
+def test_term_filter_keeps_or_drops_lists(spark):
+    rows = spark.createDataFrame([(1, ["a", "b"], "a"), (2, [], "b"), (3, None, None), (4, ["c", None], "c")], "id int, codes array<string>, code string")
+    ids = lambda df: [r.id for r in df.orderBy("id").collect()]
+    for col, hit in (("codes", [1]), ("code", [1, 2])):
+        assert ids(filter_term(rows, col, ["a", "b"])) == hit
+        assert ids(filter_term(rows, col, ["a", "b"], negate=True)) == [i for i in (1, 2, 3, 4) if i not in hit]
+    assert ids(filter_term(rows, "codes", [], negate=True)) == [1, 2, 3, 4]
+
+
+def test_viewport_across_the_antimeridian(spark):
+    places = {"Fiji": (-17.8, 178.0), "Samoa": (-13.8, -172.1), "edge": (-15.0, 180.0), "Lagos": (6.5, 3.4), "north": (40.0, 179.0), "none": (None, None)}
+    rows = spark.createDataFrame([(name, *at) for name, at in places.items()], "name string, lat double, lon double")
+    found = filter_bounding_box(rows, south=-20, west=175, north=0, east=-170)
+    assert {r.name for r in found.collect()} == {"Fiji", "Samoa", "edge"}
+
+
+def test_numbers_that_are_no_json_make_a_body_invalid(spark):
+    at = dt.datetime(2023, 9, 1, 10, tzinfo=dt.timezone.utc)
+    waits = ["090", "1-2", "1.", "+5", "7", "-1.50", "2E3 "]
+    bodies = [(i, at, '{"responseData": {"merchantList": [{"waitTime":%s,"name": "a"}]}}' % wait) for i, wait in enumerate(waits)]
+    found = explode_queue_entries(spark.createDataFrame(bodies, "poll_id bigint, polled_at timestamp, body string"))
+    assert [(r.poll_id, r.wait_text) for r in found.orderBy("poll_id").collect()] == [(4, "7"), (5, "-1.50"), (6, "2E3")]
+
+
+def test_months_and_ages_do_not_depend_on_the_session_zone(spark):
+    late = dt.datetime(2023, 2, 1, 3, tzinfo=dt.timezone.utc)
+    invoices = spark.createDataFrame([("1", "7", late, None)], "invoice_no string, customer_id string, invoice_ts timestamp, total_price decimal(38,4)")
+    body = '{"merchantSearchServiceResponse": {"response": [{"responseValues": {"merchantCity": "Sample Town"}}]}}'
+    answers = spark.createDataFrame([("11", late, body)], "store_id string, fetched_at timestamp, body string")
+    stores = spark.createDataFrame([("11",)], "store_id string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert reports.customer_retention_cohorts(invoices).first()["cohort_month"] == dt.date(2023, 2, 1)
+        assert merchant_answer_freshness(stores, answers, as_of="2023-02-03 03:00:00").first()["age_days"] == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_month_holds_few_files_however_many_tasks_write(spark, tmp_path):
+    rows = spark.range(2000).select("id", (F.col("id") % 3).alias("month")).repartition(40)
+    write_table(rows, str(tmp_path / "table"), partition_by=["month"])
+    assert [len([*folder.glob("*.parquet")]) for folder in (tmp_path / "table").glob("month=*")] == [1, 1, 1]
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 2000

@@ -74,6 +74,9 @@ def test_live_average_equals_batch_and_resumes(spark, tmp_path):
     assert_same_rows(rows_of_spark(current_panel(spark, panel)), rows_of_spark(batch), "live average")
     got = {r.name: r.avg_wait for r in current_panel(spark, panel).collect()}
     assert got["North"] == pytest.approx(1000 / 3)
+    for old in (tmp_path / "panel" / "trigger=0").rglob("*.parquet"):
+        old.write_text("only the newest panel is opened")
+    assert len(current_panel(spark, panel).collect()) == 3
 
 
 def _small_tables(spark, folder):

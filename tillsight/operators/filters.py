@@ -14,21 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.calendar import utc_instant
 from tillsight.operators.geo import filter_bounding_box, in_bounding_box
 from tillsight.operators.aggregations import filter_keywords, keyword_ok
 
 TimeBound = dt.datetime | str | None
 
 
-def utc_instant(value: dt.datetime | str) -> dt.datetime:
-    """A bound as an aware datetime; naive values and ISO text are taken as UTC."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return value
-
-
 def _instant(value: dt.datetime | str) -> Column:
     return F.lit(utc_instant(value))
 

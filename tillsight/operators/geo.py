@@ -147,7 +147,6 @@ def geohash_grid(points: DataFrame, precision: int = 3, count_name: str = "point
 
 
 __all__ = [
-    "BROADCAST_ROW_LIMIT",
     "enrich_merchants",
     "filter_bounding_box",
     "format_locations",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.calendar import utc_instant
 from tillsight.functions.parsing import parse_json_object
 from tillsight.schemas import MERCHANT_BODY_SCHEMA, MERCHANT_DOCUMENT_KEYS, MERCHANT_FIELDS
 
@@ -137,7 +138,7 @@ def merchant_answer_freshness(lines: DataFrame, responses: DataFrame, as_of: str
     Stores are those named in sales.  Ages count whole days up to ``as_of``, a
     UTC time, or the latest answer of any store; later answers are ignored.
     """
-    now = responses.agg(F.max("fetched_at")).scalar() if as_of is None else F.to_timestamp(F.lit(as_of))
+    now = responses.agg(F.max("fetched_at")).scalar() if as_of is None else F.lit(utc_instant(as_of))
     usable = usable_responses(responses).where(F.col("fetched_at") <= now)
     newest = usable.groupBy("store_id").agg(F.max("fetched_at").alias("answered_at"))
     stores = lines.select("store_id").where("store_id is not null").distinct()

@@ -11,7 +11,7 @@ from tillsight.operators.aggregations import top_k
 from tillsight.schemas import QUEUE_BODY_SCHEMA
 
 # A wait given as a JSON number; it is put in quotes so that parsing keeps it as written.
-BARE_WAIT_PATTERN = r'("waitTime"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+BARE_WAIT_PATTERN = r'("waitTime"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 RED_WAIT = 500
 
 

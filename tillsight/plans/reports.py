@@ -317,7 +317,7 @@ def customer_retention_cohorts(invoices: DataFrame) -> DataFrame:
     bought = invoices.where(
         keyword_ok("customer_id") & F.col("invoice_ts").isNotNull() & F.col("invoice_no").isNotNull() & ~F.col("invoice_no").startswith("C")
     )
-    months = bought.groupBy("customer_id", F.trunc("invoice_ts", "month").alias("month")).agg(F.sum("total_price").alias("revenue"))
+    months = bought.groupBy("customer_id", F.trunc(utc_day("invoice_ts"), "month").alias("month")).agg(F.sum("total_price").alias("revenue"))
     months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     since = F.months_between("month", "cohort_month").cast("bigint")
     cohorts = months.groupBy("cohort_month", since.alias("months_since")).agg(

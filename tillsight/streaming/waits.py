@@ -13,6 +13,7 @@ or repeated, as in the batch panel.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.operators.waits import average_wait_from_sums, wait_samples
 from tillsight.schemas import QUEUE_POLL_SCHEMA
+from tillsight.sources.folders import complete_folders
 
 POLL_INTERVAL = "30 seconds"
 
@@ -88,14 +90,11 @@ def live_average_wait(polls: DataFrame, panel_path: str, checkpoint: str, size:
 
 
 def current_panel(spark: SparkSession, panel_path: str) -> DataFrame:
-    """The panel written by the latest trigger of ``live_average_wait``."""
-    panels = spark.read.parquet(panel_path)
-    latest = panels.agg(F.max(F.struct("trigger", "attempt")).alias("_m")).first()["_m"]
-    if latest is None:  # no named sample has landed yet
-        return panels.drop("trigger", "attempt")
-    return panels.where(
-        (F.col("trigger") == latest["trigger"]) & (F.col("attempt") == latest["attempt"])
-    ).drop("trigger", "attempt")
+    """The panel written by the latest trigger of ``live_average_wait``; no other is opened."""
+    panels = complete_folders(spark, f"{panel_path}/trigger=*/attempt=*")
+    if not panels:
+        raise FileNotFoundError(f"no panel under {panel_path}")
+    return spark.read.parquet(max(panels, key=lambda path: (int(re.search(r"/trigger=(\d+)/", path)[1]), path)))
 
 
 def run_to_completion(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
