@@ -88,6 +88,19 @@ def test_shards_are_balanced_and_gapless(docs):
         assert sorted(slots) == list(range(len(slots)))
 
 
+def test_copies_stay_in_one_shard_and_files_keep_their_rows(spark, tmp_path):
+    draw = random.Random(8)
+    texts = ["".join(draw.choices("abc ", k=draw.randint(1, 90))) for _ in range(900)] + ["copied text " * 4] * 100 + [None] * 5
+    draw.shuffle(texts)
+    spark.createDataFrame([(i % 700, t, "a") for i, t in enumerate(texts)], DOCS).repartition(5).write.parquet(str(tmp_path / "docs"))
+    placed = sharding.shard_documents(spark.read.parquet(str(tmp_path / "docs")), shards=6).toPandas()
+    assert Counter(placed["text"].fillna("")) == Counter(t or "" for t in texts)
+    assert placed.groupby(placed["text"].fillna(""))["shard"].nunique().eq(1).all()
+    sizes = (placed["text"].fillna("").str.len() + 1).groupby(placed["shard"]).sum()
+    assert len(sizes) == 6 and sizes.max() - sizes.min() <= 100 * 49
+    assert not placed.duplicated(["shard", "slot"]).any()
+
+
 @pytest.mark.parametrize("block_words", [decontamination.AUTOMATON_WORDS, 5])
 def test_benchmark_hits_equal_brute_force(spark, block_words):
     draw = random.Random(5)
@@ -118,6 +131,9 @@ def test_only_contaminated_texts_are_cut(spark):
     rows = [(1, f"Ä {clean}. {item}! {clean}", None), (2, clean, None), (3, item, None), (4, f"{clean * 40} {item}", None), (5, None, None)]
     left = decontamination.remove_benchmark_passages(spark.createDataFrame(rows, DOCS), spark.createDataFrame([("1", item)], "item_id string, text string"))
     left = {r.doc_id: r.text for r in left.collect()}
+    named = spark.createDataFrame([(77, item, "a", [1]), (78, clean, "b", [2])], "n_hit long, text string, _items string, _spans array<int>")
+    kept = decontamination.remove_benchmark_passages(named, spark.createDataFrame([("1", item)], "item_id string, text string"))
+    assert kept.columns == named.columns and [tuple(r) for r in kept.collect()] == [(78, clean, "b", [2])]
     assert left == {1: f"Ä {clean}. \n! {clean}", 2: clean, 4: rows[3][1], 5: None}
 
 

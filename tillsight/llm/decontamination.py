@@ -222,10 +222,13 @@ def remove_benchmark_passages(docs: DataFrame, items: DataFrame, most_share: flo
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([cut_spans(text, list(where)) for text, where in zip(texts, spans)], dtype=object)
 
-    found = benchmark_hits(docs, items, text_col=text_col, **options).withColumn("n_hit", _hit_count())
-    clean = found.where(~_contaminated(most_share)).select(*docs.columns)
+    # Input columns are numbered meanwhile, as they may have any name.
+    columns = [f"c{i}" for i in range(len(docs.columns))]
+    text = columns[docs.columns.index(text_col)]
+    found = benchmark_hits(docs.toDF(*columns), items, text_col=text, **options).withColumn("n_hit", _hit_count())
+    clean = found.where(~_contaminated(most_share)).select(*columns)
     dirty = found.where(_contaminated(most_share) & (F.col("n_hit") < F.col("_words")))
-    return clean.unionByName(dirty.withColumn(text_col, cut(text_col, "_spans")).select(*docs.columns))
+    return clean.unionByName(dirty.withColumn(text, cut(text, "_spans")).select(*columns)).toDF(*docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +10,16 @@ from tillsight.session import store_for_reuse
 
 
 def with_row_keys(rows: DataFrame) -> DataFrame:
-    """``rows``, stored with a number of its own for each in ``_row``, by which results find their row whatever its id."""
+    """``rows`` with a key of its own for each in ``_row``, by which results find their row whatever its id.
+
+    In a Parquet table as read, a row's file and place there are its key.  Any
+    other table is first stored with numbers.
+    """
+    if rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
+        try:
+            return rows.select("*", F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index").alias("_row"))
+        except AnalysisException:  # not from Parquet files
+            pass
     return store_for_reuse(rows.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
 
 

@@ -162,7 +162,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training_rows)
     )
-    sample = store_for_reuse(texts.drop(*keep).join(drawn, "doc_id"), "toxicity-sample")
+    sample = store_for_reuse(texts.drop(*keep).join(F.broadcast(drawn), "doc_id"), "toxicity-sample")  # training_rows at most
     learned = learned_lexicon(sample.where(fold("doc_id") < HELD_OUT))
     sample = store_for_reuse(with_features(sample, "_text", learned), "toxicity-sample").withColumn("features", array_to_vector("_features"))
     taught, checked = (sample.where(part).coalesce(4) for part in (fold("doc_id") < HELD_OUT, fold("doc_id") > HELD_OUT))
@@ -180,7 +180,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC_FROM, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without those that score ``toxic_from`` or more."""
+    """``docs`` without those that score ``toxic_from`` or more.
+
+    Rows with a null or empty text stay, unless the learned trees hold such
+    texts to be toxic.  An empty table stays empty.
+    """
     whole = docs.withColumn("_whole", F.struct(*docs.columns))
     scored = score_toxicity(whole, labels, id_col=id_col, keep=["_whole"], **options)
     return scored.where(F.col("score") < toxic_from).select("_whole.*")
