@@ -12,8 +12,13 @@ from tillsight.llm.toxicity import drop_toxic
 from tillsight.session import store_for_reuse
 
 
+#: Texts that a Python worker takes at a time; any of them may be long.
+BATCH_ROWS = 1000
+
+
 def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return drop_toxic(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
