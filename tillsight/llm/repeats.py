@@ -24,15 +24,22 @@ ANCHOR_LIMIT = 20_000
 PIECE = 1 << 20
 
 
-def anchor_blocks(raw: bytes, length: int = LENGTH) -> list[tuple[int, int, int, int]]:
-    """All windows of ``length`` bytes of a text, in blocks: anchor, digest, first start, number of starts.
+def anchor_blocks(raw: bytes, length: int = LENGTH) -> list[tuple[int, int, int, int, int | None, int | None]]:
+    """All windows of ``length`` bytes of a text, in blocks: anchor, digest, first start, number of starts, left and right side.
 
     The anchor of a window is its :data:`GRAM` bytes with the least hash, the
     first if several tie, so equal windows have equal anchors at the same
     place.  Neighbouring windows with the same anchor form a block; the digest
     covers all bytes of the block.
+
+    A window has at least half of its other bytes before its anchor or at
+    least half behind it.  A side is the digest of the anchor with so many
+    bytes there, or none if the block has fewer.  So blocks with equal windows
+    have a side in common.
     """
     found = []
+    half = (length - GRAM + 1) // 2
+    sum_of = lambda start, end, seed: xxhash.xxh3_64_intdigest(raw[start:end], seed) - (1 << 63)
     for at in range(0, len(raw) - length + 1, PIECE - length + 1):
         piece = np.frombuffer(raw[at : at + PIECE], np.uint8)
         hashes = _gram_hashes(piece)
@@ -47,9 +54,11 @@ def anchor_blocks(raw: bytes, length: int = LENGTH) -> list[tuple[int, int, int,
         starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
         counts = np.diff(np.append(starts, len(anchors)))
         names = hashes[anchors[starts]].view(np.int64)
-        for name, start, count in zip(names.tolist(), (starts + at).tolist(), counts.tolist()):
-            digest = xxhash.xxh3_64_intdigest(raw[start : start + count + length - 1])
-            found.append((name, digest - (1 << 63), start, count))
+        for name, start, count, place in zip(names.tolist(), (starts + at).tolist(), counts.tolist(), (anchors[starts] + at).tolist()):
+            end = start + count + length - 1
+            left = sum_of(place - half, place + GRAM, 1) if place - half >= start else None
+            right = sum_of(place, place + GRAM + half, 2) if place + GRAM + half <= end else None
+            found.append((name, sum_of(start, end, 0), start, count, left, right))
     return found
 
 
@@ -203,7 +212,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, shard_bytes: int = SH
     1. Every window belongs to a block with an anchor that equal windows share.
        Blocks that are equal as a whole are repeated throughout, and only one
        of them goes on; blocks whose anchor has no other content are done.
-    2. The other blocks meet by anchor in shards.  A suffix array and the common
+    2. The other blocks that share a side meet by anchor in shards.  A suffix array and the common
        prefixes of its neighbours show which of their windows are equal.
     3. An anchor with very many contents is spread over shards; digests of the
        different windows seen there, one for each content and shard, are
@@ -217,13 +226,14 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, shard_bytes: int = SH
                 for i, h, text in zip(batch["id"], batch["text_hash"], batch["text"])
                 for block in anchor_blocks((text or "").encode("utf-8", "surrogatepass"), length)
             ]
-            yield pd.DataFrame(rows, columns=["id", "text_hash", "anchor", "digest", "start", "count"])
+            blocks = pd.DataFrame(rows, columns=["id", "text_hash", "anchor", "digest", "start", "count", "left", "right"], dtype=object)
+            yield blocks.astype({name: "Int64" for name in blocks})
 
     blocks = store_for_reuse(
-        texts.mapInPandas(cut, "id long, text_hash long, anchor long, digest long, start int, count int"), "text-blocks"
+        texts.mapInPandas(cut, "id long, text_hash long, anchor long, digest long, start int, count int, left long, right long"), "text-blocks"
     )
     kinds = store_for_reuse(
-        blocks.groupBy("anchor", "digest").agg(F.count("*").alias("places"), F.min(F.struct("id", "text_hash", "start", "count")).alias("one")),
+        blocks.groupBy("anchor", "digest").agg(F.count("*").alias("places"), F.min(F.struct("id", "text_hash", "start", "count", "left", "right")).alias("one")),
         "block-contents",
     )
     copied = kinds.where("places > 1").select("anchor", "digest")
@@ -231,7 +241,10 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, shard_bytes: int = SH
 
     varied = kinds.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
     part = F.when(F.col("contents") > anchor_limit, F.pmod(F.col("digest"), F.ceil(F.col("contents") / anchor_limit))).otherwise(-1)
-    open_blocks = kinds.join(varied, "anchor").select("anchor", part.cast("int").alias("part"), "one.*", "places")
+    sides = kinds.join(varied, "anchor").select("digest", F.explode(F.array("one.left", "one.right")).alias("side")).where("side is not null")
+    shared = sides.groupBy("side").agg(F.count("*").alias("contents")).where("contents > 1").select("side")
+    meeting = sides.join(shared, "side").select("digest").distinct()
+    open_blocks = kinds.join(varied, "anchor").join(meeting, "digest", "left_semi").select("anchor", part.cast("int").alias("part"), "one.*", "places")
     asked = open_blocks.groupBy("id", "text_hash").agg(F.collect_list(F.struct("anchor", "part", "start", "count", "places")).alias("asked"))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
