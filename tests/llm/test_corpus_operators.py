@@ -258,6 +258,29 @@ def test_reserved_rights_are_a_statement_of_their_own(spark):
     assert found["a.py"] == (licences.RESERVED, "file") and found["b.py"] == ("Apache-2.0", "file") and found["c.py"] == ("MIT", "directory")
 
 
+#: Titles, notices and beginnings of well-known licences; the last are made up or none.
+STATEMENTS = {
+    "GPL-2.0": ["GNU General Public License, version 2", "  GNU GENERAL PUBLIC LICENSE\n     Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc.", "Released under the GPLv2.",
+                "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version."],
+    "GPL-3.0": ["GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"], "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"], "LGPL-3.0": ["Licensed under the LGPL 3.0"],
+    "AGPL-3.0": ["GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007"],
+    "Apache-1.1": ["The Apache Software License, Version 1.1"], "Apache-2.0": ["Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice."],
+    "BSD-3-Clause": ["BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+                     "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission."],
+    "CC-BY-4.0": ["CC BY 4.0"], "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."], "CC-BY-NC-ND-3.0": ["Licensed under CC-BY-NC-ND 3.0"],
+    "MIT": ["MIT License", "x = 1 " * 90 + "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files " + "y = 2 " * 90],
+    None: ["Sample Public License, version 5", "GNU General Public License, version 8", "The driver has a licence.", "", None],
+}
+
+
+def test_licences_versions_and_variants_are_told_apart(spark):
+    wanted = [(licence, text) for licence, texts in STATEMENTS.items() for text in texts]
+    files = spark.createDataFrame([(f"{i}/file", text) for i, (_, text) in enumerate(wanted)], "path string, text string")
+    found = {int(r.path.split("/")[0]): r.licence for r in licences.file_licences(files).collect()}
+    assert {wanted[i]: licence for i, licence in found.items()} == {row: row[0] for row in wanted}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id string, text string")
