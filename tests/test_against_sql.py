@@ -13,6 +13,7 @@ CASES = {
     "import_sales_invoices": (runs.run_import_sales_invoices, imports.IMPORT_SALES_INVOICES_SQL),
     "import_product_lines": (runs.run_import_product_lines, imports.IMPORT_PRODUCT_LINES_SQL),
     "refresh_merchant_dimension": (runs.run_refresh_merchant_dimension, merchants.MERCHANTS_SQL),
+    "build_merchant_history": (runs.run_build_merchant_history, merchants.MERCHANT_HISTORY_SQL),
     "load_postal_centroids": (runs.run_load_postal_centroids, geo.POSTAL_CENTROIDS_SQL),
     "validate_sales_export": (runs.run_validate_sales_export, conform.VALIDATE_SALES_EXPORT_SQL),
     "export_invoice_documents": (runs.run_export_invoice_documents, exports.INVOICE_DOCUMENTS_SQL),

@@ -8,7 +8,7 @@ merchant.  The newest usable answer per store wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import utc_instant
@@ -31,16 +31,9 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_merchants(responses: DataFrame) -> DataFrame:
-    """One row per store with a usable answer, from its newest one.
-
-    Columns: store_id, street, city, state, postal_code, name, category
-    (first category description), category_code.  Copies of one answer that
-    landed twice are one; equal fetch times are broken by the body text so
-    the pick is deterministic.
-    """
-    first = F.col("_first")
-    values = F.struct(
+def _details(first: Column) -> Column:
+    """The seven attributes of a first match as one struct."""
+    return F.struct(
         first["merchantStreetAddress"].alias("street"),
         first["merchantCity"].alias("city"),
         first["merchantState"].alias("state"),
@@ -49,12 +42,38 @@ def parse_merchants(responses: DataFrame) -> DataFrame:
         F.get(first["merchantCategoryCodeDesc"], 0).alias("category"),
         first["primaryMerchantCategoryCode"].alias("category_code"),
     )
+
+
+def parse_merchants(responses: DataFrame) -> DataFrame:
+    """One row per store with a usable answer, from its newest one.
+
+    Columns: store_id, street, city, state, postal_code, name, category
+    (first category description), category_code.  Copies of one answer that
+    landed twice are one; equal fetch times are broken by the body text so
+    the pick is deterministic.
+    """
     newest = usable_responses(responses).groupBy("store_id").agg(
-        F.max_by(values, F.struct("fetched_at", "body")).alias("_m")
+        F.max_by(_details(F.col("_first")), F.struct("fetched_at", "body")).alias("_m")
     )
     return newest.select("store_id", *[F.col("_m")[f].alias(f) for f in MERCHANT_FIELDS])
 
 
+def merchant_history(responses: DataFrame) -> DataFrame:
+    """Every version of each store's details, with ``valid_from`` and ``valid_to``.
+
+    Neighbouring answers with the same details are one version, valid until the
+    next one begins; a store's last version has no end.  Of answers fetched at
+    the same moment the one with the last body counts, as in ``parse_merchants``,
+    so the open version always equals the store's row there.
+    """
+    answers = usable_responses(responses).groupBy("store_id", "fetched_at").agg(F.max_by(_details(F.col("_first")), "body").alias("_m"))
+    by_time = Window.partitionBy("store_id").orderBy("fetched_at")
+    same = F.lag("_m").over(by_time).eqNullSafe(F.col("_m"))
+    versions = answers.withColumn("_same", same).where("not _same").withColumnRenamed("fetched_at", "valid_from")
+    until = F.lead("valid_from").over(Window.partitionBy("store_id").orderBy("valid_from"))
+    return versions.select("store_id", "valid_from", until.alias("valid_to"), *[F.col("_m")[f].alias(f) for f in MERCHANT_FIELDS])
+
+
 def merchant_struct(prefix: str = "") -> Column:
     """The seven attributes of a merchant row as one struct column."""
     return F.struct(*[F.col(f"{prefix}{f}").alias(f) for f in MERCHANT_FIELDS])
@@ -172,6 +191,23 @@ FROM ({USABLE_RESPONSES_SQL})
 QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY fetched_at DESC, body DESC) = 1
 """
 
+MERCHANT_HISTORY_SQL = f"""
+WITH answers AS (
+    SELECT store_id, fetched_at, [json_extract_string(first_values, '$.merchantStreetAddress'), json_extract_string(first_values, '$.merchantCity'),
+           json_extract_string(first_values, '$.merchantState'), json_extract_string(first_values, '$.merchantPostalCode'),
+           json_extract_string(first_values, '$.visaMerchantName'), json_extract_string(first_values, '$.merchantCategoryCodeDesc[0]'),
+           json_extract_string(first_values, '$.primaryMerchantCategoryCode')] AS details
+    FROM ({USABLE_RESPONSES_SQL})
+    QUALIFY row_number() OVER (PARTITION BY store_id, fetched_at ORDER BY body DESC) = 1)
+, versions AS (
+    SELECT * FROM answers
+    QUALIFY lag(details) OVER (PARTITION BY store_id ORDER BY fetched_at) IS DISTINCT FROM details)
+SELECT store_id, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY store_id ORDER BY fetched_at) AS valid_to,
+       details[1] AS street, details[2] AS city, details[3] AS state, details[4] AS postal_code,
+       details[5] AS name, details[6] AS category, details[7] AS category_code
+FROM versions
+"""
+
 MERCHANT_ATTRIBUTE_MAPS_SQL = f"""
 SELECT store_id, map_from_entries(list_filter([
            {{'key': 'merchantStreetAddress', 'value': street}},

@@ -21,7 +21,7 @@ from tillsight.operators import invoices as invoices_sql
 from tillsight.operators.conform import conform_sales, validate_sales_export
 from tillsight.operators.geo import locate_invoices, postal_centroids, store_locations
 from tillsight.operators.invoices import INVOICE_COLUMNS, product_lines, rollup_export_lines
-from tillsight.operators.merchants import parse_merchants
+from tillsight.operators.merchants import merchant_history, parse_merchants
 from tillsight.operators.products import product_catalogue
 from tillsight.sources.files import read_postal_file, read_sales_csv
 from tillsight.sources.sinks import write_table
@@ -97,6 +97,11 @@ def refresh_merchant_dimension(spark: SparkSession, responses_path: str, out_pat
     write_table(merchants, out_path, "overwrite")
 
 
+def build_merchant_history(spark: SparkSession, responses_path: str, out_path: str) -> None:
+    """Rebuild the table of merchant versions from landed answers, replacing the previous one."""
+    write_table(merchant_history(read_merchant_response_table(spark, responses_path)), out_path, "overwrite")
+
+
 def load_postal_centroids(spark: SparkSession, postal_path: str, out_path: str,
                           postal_format: str = "parquet") -> None:
     """Load the centroid file into one coordinate pair per code, replacing the table."""

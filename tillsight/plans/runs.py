@@ -113,6 +113,13 @@ def run_refresh_merchant_dimension(spark: SparkSession, tables_dir: str) -> Data
     return spark.read.parquet(out)
 
 
+def run_build_merchant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    out = job_folder(spark, "merchant_history")
+    imports.build_merchant_history(spark, t.path("merchant_responses"), out)
+    return spark.read.parquet(out)
+
+
 def run_load_postal_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = job_folder(spark, "postal_centroids")
