@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.calendar import utc_day
 from tillsight.operators import geo as geo_sql
 from tillsight.operators import invoices as invoices_sql
+from tillsight.operators.cleaning import clean_sales
 from tillsight.operators.conform import conform_sales, validate_sales_export
 from tillsight.operators.geo import locate_invoices, postal_centroids, store_locations
 from tillsight.operators.invoices import INVOICE_COLUMNS, product_lines, rollup_export_lines
@@ -109,6 +110,11 @@ def load_postal_centroids(spark: SparkSession, postal_path: str, out_path: str,
     write_table(centroids, out_path, "overwrite")
 
 
+def clean_sales_export(spark: SparkSession, sales_path: str, out_path: str, sales_format: str = "parquet") -> None:
+    """Rebuild the table of clean sales lines, replacing the previous one."""
+    write_table(clean_sales(read_sales(spark, sales_path, sales_format)), out_path, "overwrite")
+
+
 def build_product_catalogue(spark: SparkSession, sales_path: str, out_path: str, sales_format: str = "parquet") -> None:
     """Rebuild the product table from the sales lines, replacing the previous one."""
     write_table(product_catalogue(conform_sales(read_sales(spark, sales_path, sales_format))), out_path, "overwrite")

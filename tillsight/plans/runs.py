@@ -427,6 +427,12 @@ def run_wait_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.wait_by_hour_of_day(Workspace(spark, tables_dir).samples)
 
 
+def run_clean_sales_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_folder(spark, "clean_sales")
+    imports.clean_sales_export(spark, Tables(spark, tables_dir).path("sales_export"), out)
+    return spark.read.parquet(out)
+
+
 def run_build_product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_folder(spark, "products")
     imports.build_product_catalogue(spark, Tables(spark, tables_dir).path("sales_export"), out)
