@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.geohash import geohash
 from tillsight.operators.aggregations import significant_terms
+from tillsight.operators.competitors import nearby_competitors
 from tillsight.operators.conform import conform_sales, shift_dates
 from tillsight.operators.filters import filter_term
 from tillsight.operators.geo import filter_bounding_box, locate_invoices, postal_centroids, store_locations
@@ -320,3 +321,14 @@ def test_a_month_holds_few_files_however_many_tasks_write(spark, tmp_path):
     write_table(rows, str(tmp_path / "table"), partition_by=["month"])
     assert [len([*folder.glob("*.parquet")]) for folder in (tmp_path / "table").glob("month=*")] == [1, 1, 1]
     assert spark.read.parquet(str(tmp_path / "table")).count() == 2000
+
+
+def test_competitors_across_the_meridian_and_at_one_place(spark):
+    """Made-up stores: two places on both sides of 180 degrees, one far off, and rows without category or valid place."""
+    rows = [
+        ("a", ("toys",), 10.0, 179.99), ("b", ("toys",), 10.0, -179.99), ("c", ("toys",), 10.0, -179.99), ("d", ("toys",), 40.0, 0.0),
+        ("e", ("food",), 10.0, 179.99), ("f", (None,), 10.0, 179.99), ("g", ("toys",), 95.0, 0.0), ("h", ("toys",), None, None),
+    ]
+    stores = spark.createDataFrame(rows, "store_id string, merchant struct<category: string>, lat double, lon double")
+    found = {r.store_id: (r.competitors, r.nearest_store_id) for r in nearby_competitors(stores).collect()}
+    assert found == {"a": (2, "b"), "b": (2, "c"), "c": (2, "b"), "d": (0, None), "e": (0, None), "f": (0, None)}

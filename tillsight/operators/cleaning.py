@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.parsing import parse_invoice_date, parse_price, parse_whole_number
 from tillsight.operators.conform import TYPED_LINES_SQL, conform_sales
+from tillsight.operators.geo import left_lookup
 from tillsight.operators.products import PRODUCT_CATALOGUE_SQL, product_catalogue
 
 EXPORT_FIELDS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country", "store_id"]
@@ -20,17 +21,6 @@ def _filled(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def _look_up(lines: DataFrame, found: DataFrame, key: str) -> DataFrame:
-    """``lines`` with the columns of ``found`` for their ``key``.
-
-    Lines without a key match nothing; their numbers spread them over all tasks.
-    """
-    place = F.when(F.col(key).isNull(), F.col("line_no")).otherwise(-1)
-    keyed = lines.withColumns({"_key": F.coalesce(key, F.lit("")), "_place": place})
-    found = found.where(F.col(key).isNotNull()).withColumnRenamed(key, "_key").withColumn("_place", F.lit(-1).cast("long"))
-    return keyed.join(found, ["_key", "_place"], "left").drop("_key", "_place")
-
-
 def clean_sales(raw: DataFrame) -> DataFrame:
     """One row per export line, typed and tidied; no line is dropped.
 
@@ -60,7 +50,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     repeats = lines.groupBy("_text").agg(F.min("line_no").alias("_first"), F.count("*").alias("_lines")).where("_lines > 1")
     items = product_catalogue(conform_sales(raw)).select("stock_code", "item")
 
-    joined = _look_up(_look_up(lines, invoices, "invoice_no"), items, "stock_code").join(repeats, "_text", "left")
+    joined = left_lookup(left_lookup(lines, invoices, "invoice_no", "line_no"), items, "stock_code", "line_no").join(repeats, "_text", "left")
     return joined.select(
         "line_no",
         "invoice_no",

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import aggregations, conform, filters, geo, invoices, merchants, products, waits
+from tillsight.operators.competitors import nearby_competitors
 from tillsight.operators.demand import forecast_demand, weekly_units
 from tillsight.operators.segments import customer_activity, segment_customers
 from tillsight.operators.trends import customer_pareto, product_trend_direction
@@ -427,6 +428,11 @@ def run_wait_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.wait_by_hour_of_day(Workspace(spark, tables_dir).samples)
 
 
+def run_nearby_competitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = Workspace(spark, tables_dir)
+    return nearby_competitors(geo.store_locations(ws.merchants, ws.centroids))
+
+
 def run_clean_sales_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_folder(spark, "clean_sales")
     imports.clean_sales_export(spark, Tables(spark, tables_dir).path("sales_export"), out)
