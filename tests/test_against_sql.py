@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import data_root, duck_connection
 from tests.results import assert_same_rows, rows_of_duck, rows_of_spark
-from tillsight.operators import cleaning, competitors, conform, geo, invoices, merchants, products, trends, waits
+from tillsight.operators import benchmarks, cleaning, competitors, conform, geo, invoices, merchants, products, trends, waits
 from tillsight.plans import exports, imports, reports, runs
 
 CASES = {
@@ -82,6 +82,7 @@ CASES = {
     "build_product_catalogue": (runs.run_build_product_catalogue, products.PRODUCT_CATALOGUE_SQL),
     "clean_sales_export": (runs.run_clean_sales_export, cleaning.CLEAN_SALES_SQL),
     "nearby_competitors": (runs.run_nearby_competitors, competitors.NEARBY_COMPETITORS_SQL),
+    "benchmark_stores": (runs.run_benchmark_stores, benchmarks.BENCHMARK_STORES_SQL),
     "match_returns": (runs.run_match_returns, products.MATCH_RETURNS_SQL),
     "related_products": (runs.run_related_products, products.RELATED_PRODUCTS_SQL),
     "customer_retention_cohorts": (runs.run_customer_retention_cohorts, reports.CUSTOMER_RETENTION_COHORTS_SQL),

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import aggregations, conform, filters, geo, invoices, merchants, products, waits
+from tillsight.operators.benchmarks import benchmark_stores
 from tillsight.operators.competitors import nearby_competitors
 from tillsight.operators.demand import forecast_demand, weekly_units
 from tillsight.operators.segments import customer_activity, segment_customers
@@ -428,6 +429,10 @@ def run_wait_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.wait_by_hour_of_day(Workspace(spark, tables_dir).samples)
 
 
+def run_benchmark_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return benchmark_stores(Workspace(spark, tables_dir).located)
+
+
 def run_nearby_competitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
     return nearby_competitors(geo.store_locations(ws.merchants, ws.centroids))
