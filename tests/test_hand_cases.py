@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.geohash import geohash
 from tillsight.operators.aggregations import significant_terms
+from tillsight.operators.benchmarks import benchmark_stores
+from tillsight.operators.cleaning import clean_sales
 from tillsight.operators.competitors import nearby_competitors
 from tillsight.operators.conform import conform_sales, shift_dates
 from tillsight.operators.filters import filter_term
 from tillsight.operators.geo import filter_bounding_box, locate_invoices, postal_centroids, store_locations
 from tillsight.operators.invoices import product_lines, rollup_invoices
-from tillsight.operators.merchants import merchant_answer_freshness, parse_merchants
+from tillsight.operators.merchants import merchant_answer_freshness, merchant_history, parse_merchants
 from tillsight.operators.waits import average_wait, explode_queue_entries, wait_samples
 from tillsight.plans import reports
 from tillsight.sources.files import read_postal_file, read_sales_csv
@@ -332,3 +334,13 @@ def test_competitors_across_the_meridian_and_at_one_place(spark):
     stores = spark.createDataFrame(rows, "store_id string, merchant struct<category: string>, lat double, lon double")
     found = {r.store_id: (r.competitors, r.nearest_store_id) for r in nearby_competitors(stores).collect()}
     assert found == {"a": (2, "b"), "b": (2, "c"), "c": (2, "b"), "d": (0, None), "e": (0, None), "f": (0, None)}
+
+
+def test_clean_lines_history_and_comparisons_of_empty_tables(spark):
+    fields = "invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country, store_id".replace(",", " string,")
+    merchant = "merchant struct<category: string>"
+    assert clean_sales(spark.createDataFrame([], f"line_no long, {fields} string")).count() == 0
+    assert merchant_history(spark.createDataFrame([], "store_id string, fetched_at timestamp, http_status int, body string")).count() == 0
+    assert nearby_competitors(spark.createDataFrame([], f"store_id string, {merchant}, lat double, lon double")).count() == 0
+    located = spark.createDataFrame([], f"invoice_no string, store_id string, {merchant}, total_price decimal(38,4)")
+    assert benchmark_stores(located).count() == 0
