@@ -15,6 +15,7 @@ from tillsight.operators.waits import average_wait, wait_samples
 from tillsight.plans import dashboard as dashboard_plan
 from tillsight.plans import imports, reports, runs, upsert
 from tillsight.plans.upsert import merged_files, upsert_invoice_batches, upserted_invoices
+from tillsight.sources.files import read_sales_csv
 from tillsight.streaming.waits import (
     current_panel,
     ingest_wait_stream,
@@ -296,3 +297,17 @@ def test_product_reports_build_no_full_item_lists(spark, tables_dir):
                 runs.run_top_array_terms, runs.run_customer_spending_by_product):
         plan = run(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert "collect_list" not in plan, run.__name__
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbering_of_csv_lines_leaves_them_in_place(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text("a,b,c,d,e,f,g,h,i\n1,A,MUG,1,1/5/23 9:00,1.50,7,France,11\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert "SortMergeJoin" not in _plan(read_sales_csv(spark, str(tmp_path / "sales.csv")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
