@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.results import assert_same_rows, rows_of_spark
+from tillsight.operators.cleaning import clean_sales
 from tillsight.operators.waits import average_wait, wait_samples
 from tillsight.plans import dashboard as dashboard_plan
 from tillsight.plans import imports, reports, runs, upsert
 from tillsight.plans.upsert import merged_files, upsert_invoice_batches, upserted_invoices
 from tillsight.sources.files import read_sales_csv
+from tillsight.sources.tables import read_sales_export
 from tillsight.streaming.waits import (
     current_panel,
     ingest_wait_stream,
@@ -311,3 +313,8 @@ def test_numbering_of_csv_lines_leaves_them_in_place(spark, tmp_path):
         assert "SortMergeJoin" not in _plan(read_sales_csv(spark, str(tmp_path / "sales.csv")))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_clean_lines_are_moved_once(spark, tables_dir):
+    plan = _plan(clean_sales(read_sales_export(spark, f"{tables_dir}/sales_export.parquet")))
+    assert plan.count("Exchange hashpartitioning") == 1

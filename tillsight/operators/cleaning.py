@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.parsing import parse_invoice_date, parse_price, parse_whole_number
 from tillsight.operators.conform import TYPED_LINES_SQL, conform_sales
-from tillsight.operators.geo import left_lookup
+from tillsight.operators.geo import NULL_KEY_SPREAD, left_lookup
 from tillsight.operators.products import PRODUCT_CATALOGUE_SQL, product_catalogue
+from tillsight.schemas import EXPORT_FIELDS
+from tillsight.session import store_for_reuse
 
-EXPORT_FIELDS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country", "store_id"]
 #: Fields that a line takes from the first line of its invoice that has them.
 SHARED_FIELDS = ["invoice_ts", "customer_id", "country"]
 
@@ -29,11 +30,20 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     country or time is taken from the first line of the same invoice that has
     one.  ``repeat_of`` is the first line with the same text in every field, null
     on that line itself.
+
+    Lines with the same text are on the same invoice, so the lines are brought
+    together once, by invoice.  Those without a number are spread by their text.
     """
     tidy = {name: F.trim(F.col(name), F.lit(" \t")) for name in ("invoice_no", "customer_id", "country", "store_id")}
-    lines = raw.select(
+    number = _filled(tidy["invoice_no"])
+    spread = F.when(number.isNull(), F.pmod(F.xxhash64(*EXPORT_FIELDS), F.lit(NULL_KEY_SPREAD)))
+    keyed = raw.select("line_no", *EXPORT_FIELDS, number.alias("_invoice"), spread.alias("_spread")).repartition("_invoice", "_spread")
+    same_text = Window.partitionBy("_invoice", "_spread", *EXPORT_FIELDS)
+    lines = keyed.withColumn("_first", F.min("line_no").over(same_text)).select(
         "line_no",
-        _filled(tidy["invoice_no"]).alias("invoice_no"),
+        "_invoice",
+        "_spread",
+        "_first",
         F.translate("stock_code", ascii_lowercase, ascii_uppercase).alias("stock_code"),
         "description",
         parse_whole_number("quantity").alias("quantity"),
@@ -42,25 +52,22 @@ def clean_sales(raw: DataFrame) -> DataFrame:
         _filled(F.regexp_replace(tidy["customer_id"], r"\.0\z", "")).alias("customer_id"),
         _filled(tidy["country"]).alias("country"),
         _filled(tidy["store_id"]).alias("store_id"),
-        # Null fields are left out of the JSON text, so they differ from empty ones.
-        F.sha2(F.to_json(F.struct(*EXPORT_FIELDS)), 256).alias("_text"),
     )
-    first = {f: F.min(F.when(F.col(f).isNotNull(), F.struct("line_no", f)))[f].alias(f"_{f}") for f in SHARED_FIELDS}
-    invoices = lines.where("invoice_no is not null").groupBy("invoice_no").agg(*first.values())
-    repeats = lines.groupBy("_text").agg(F.min("line_no").alias("_first"), F.count("*").alias("_lines")).where("_lines > 1")
-    items = product_catalogue(conform_sales(raw)).select("stock_code", "item")
-
-    joined = left_lookup(left_lookup(lines, invoices, "invoice_no", "line_no"), items, "stock_code", "line_no").join(repeats, "_text", "left")
-    return joined.select(
+    invoice = Window.partitionBy("_invoice", "_spread")
+    first = {f: F.min(F.when(F.col(f).isNotNull(), F.struct("line_no", f))).over(invoice)[f] for f in SHARED_FIELDS}
+    shared = {f: F.coalesce(f, F.when(F.col("_invoice").isNotNull(), first[f])) for f in SHARED_FIELDS}
+    # Stored, the catalogue shows its size: while it is small, each task gets it whole and the lines stay where they are.
+    items = store_for_reuse(product_catalogue(conform_sales(raw)).select("stock_code", "item"), "catalogue")
+    return left_lookup(lines.withColumns(shared), items, "stock_code", "line_no").select(
         "line_no",
-        "invoice_no",
+        F.col("_invoice").alias("invoice_no"),
         "stock_code",
         F.when(F.col("stock_code").isNull(), F.col("description")).otherwise(F.col("item")).alias("description"),
         "quantity",
-        F.coalesce("invoice_ts", "_invoice_ts").alias("invoice_ts"),
+        "invoice_ts",
         "unit_price",
-        F.coalesce("customer_id", "_customer_id").alias("customer_id"),
-        F.coalesce("country", "_country").alias("country"),
+        "customer_id",
+        "country",
         "store_id",
         F.when(F.col("line_no") > F.col("_first"), F.col("_first")).alias("repeat_of"),
     )
