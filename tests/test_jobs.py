@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -318,3 +319,7 @@ def test_numbering_of_csv_lines_leaves_them_in_place(spark, tmp_path):
 def test_clean_lines_are_moved_once(spark, tables_dir):
     plan = _plan(clean_sales(read_sales_export(spark, f"{tables_dir}/sales_export.parquet")))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_product_pairs_are_counted_by_number(spark, tables_dir):
+    assert re.search(r"Exchange hashpartitioning\(a#\d+L, b#\d+L", _plan(runs.run_related_products(spark, tables_dir)))

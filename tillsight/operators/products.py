@@ -78,14 +78,16 @@ def related_products(invoices: DataFrame, size: int = 10, least_together: int =
     short = F.filter("items", lambda item: F.length(item) <= 256)
     baskets = store_for_reuse(invoices.where("invoice_no is not null").select("invoice_no", short.alias("items")), "baskets")
     entries = baskets.select("invoice_no", F.explode("items").alias("item"))
-    counts = store_for_reuse(entries.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= least_together), "item-counts")
-    left = entries.join(counts.select("item"), "item").groupBy("invoice_no").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    first = left.select("items", F.posexplode("items").alias("at", "a"))
-    pairs = first.select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+    counts = entries.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= least_together)
+    counts = store_for_reuse(counts.withColumn("id", F.monotonically_increasing_id()), "item-counts")
+    # Pairs are counted by the items' numbers, which take far less room than their names.
+    left = entries.join(counts.select("item", "id"), "item").groupBy("invoice_no").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    first = left.select("ids", F.posexplode("ids").alias("at", "a"))
+    pairs = first.select("a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b"))
     together = pairs.groupBy("a", "b").agg(F.count("*").alias("together")).where(F.col("together") >= least_together)
-    both = F.explode(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("related_item")), F.struct(F.col("b").alias("item"), F.col("a").alias("related_item"))))
+    both = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("related_id")), F.struct(F.col("b").alias("id"), F.col("a").alias("related_id"))))
     directed = together.select("together", both.alias("pair")).select("pair.*", "together")
-    known = directed.join(counts, "item").join(counts.toDF("related_item", "related_n"), "related_item")
+    known = directed.join(counts, "id").join(counts.toDF("related_item", "related_n", "related_id"), "related_id")
     share = F.col("together") / F.col("n")
     usual = F.col("related_n") / F.lit(baskets.count())
     best = Window.partitionBy("item").orderBy(F.col("score").desc(), "related_item")
