@@ -323,3 +323,10 @@ def test_clean_lines_are_moved_once(spark, tables_dir):
 
 def test_product_pairs_are_counted_by_number(spark, tables_dir):
     assert re.search(r"Exchange hashpartitioning\(a#\d+L, b#\d+L", _plan(runs.run_related_products(spark, tables_dir)))
+
+
+def test_dashboard_stores_no_stock_codes(spark, tables_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(runs, "store_for_reuse", lambda df, name: stored.extend(df.columns) or df)
+    runs.run_dashboard(spark, tables_dir)
+    assert "items" in stored and "stock_codes" not in stored
