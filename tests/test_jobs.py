@@ -295,6 +295,18 @@ def test_merge_replaces_only_the_partitions_of_its_invoices(spark, tmp_path):
     assert not any((table / "staged").iterdir())
 
 
+def test_invoices_of_a_large_file_share_few_partitions(spark, tmp_path):
+    paths = _small_tables(spark, tmp_path)
+    line = spark.read.parquet(paths["sales_export"]).limit(1).drop("line_no", "invoice_no")
+    numbers = spark.range(1_000_000, 1_010_000).select(F.col("id").alias("line_no"), F.col("id").cast("string").alias("invoice_no"))
+    large = str(tmp_path / "large.parquet")
+    columns = spark.read.parquet(paths["sales_export"]).columns
+    numbers.crossJoin(line).select(*columns).write.parquet(large)
+    upsert_invoice_batches(spark, large, paths["merchant_responses"], paths["postal_codes"], str(tmp_path / "invoices"))
+    assert len(list((tmp_path / "invoices").glob("invoices/part=*"))) == 1
+    assert upserted_invoices(spark, str(tmp_path / "invoices")).count() == 10_000
+
+
 def test_product_reports_build_no_full_item_lists(spark, tables_dir):
     for run in (runs.run_popular_products, runs.run_top_selling_products, runs.run_popular_products_in_range,
                 runs.run_top_array_terms, runs.run_customer_spending_by_product):
