@@ -9,7 +9,7 @@ from tests.results import assert_same_rows, rows_of_spark
 from tests.test_jobs import _small_tables
 from tillsight.operators.merchants import merchant_lookup_requests, parse_merchants
 from tillsight.operators.waits import explode_queue_entries, long_wait_episodes
-from tillsight.plans import imports
+from tillsight.plans import imports, upsert
 from tillsight.plans.upsert import upsert_invoice_batches, upserted_invoices
 from tillsight.sources.files import read_merchant_responses, read_queue_responses
 
@@ -41,6 +41,16 @@ def test_csv_files_that_land_one_by_one_merge_like_a_full_import(spark, tmp_path
     assert row["line_no"] == 4 and row["source_file"].endswith("/b.csv") and row["problems"] == ["quantity", "invoice_no"]
 
 
+def test_csv_lines_are_parsed_once_for_a_merge(spark, tmp_path, monkeypatch):
+    paths = _small_tables(spark, tmp_path)
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed" / "a.csv").write_text(JANUARY)
+    read, sums = [], upsert._files
+    monkeypatch.setattr(upsert, "_files", lambda raw: read.extend(raw.inputFiles()) or sums(raw))
+    upsert_invoice_batches(spark, str(tmp_path / "landed"), paths["merchant_responses"], paths["postal_codes"], str(tmp_path / "merged"), sales_format="csv")
+    assert read and not any(name.endswith(".csv") for name in read)
+
+
 def test_poll_bodies(spark):
     entries = '{"responseData": {"merchantList": [{"name": "a", "waitTime": 1.50}, {"name": "b", "waitTime" : 1e3}, {"name": "c", "waitTime": "7"}, {"name": "d", "waitTime": null}]}}'
     bodies = [entries, entries + " and more", entries + "," + entries, "[" + entries + "]", "", "null", None]
