@@ -239,6 +239,22 @@ def test_similar_lines_of_any_length_are_found(spark):
     assert sum(group[a] == group[b] for a, b in pairs) >= 0.98 * len(pairs)
 
 
+def test_long_texts_compared_in_pieces_are_judged_by_their_whole_edit_distance(spark):
+    draw = random.Random(5)
+    rows = []
+    for i in range(60):  # made-up texts with 0 to 40 % of their letters drawn again, or some moved to the other end
+        a = draw.choices("abcdefgh ", k=(200, 300, 1_000, 4_200)[i % 4])
+        b = [draw.choice("abcdefgh ") if draw.random() < i / 150 else c for c in a]
+        rows.append(("".join(a), "".join(b if i % 3 else b[i:] + b[:i])))
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    within = F.levenshtein("a", "b") <= F.floor(F.greatest(F.length("a"), F.length("b")) * 0.2 + 1e-9)
+    most = F.floor(F.length("a") * 0.2 + 1e-9).cast("int")
+    found = pairs.select(lines._similar(F.col("a"), F.col("b"), 0.8).alias("found"), within.alias("within"),
+                         (lines._distance_in_pieces(F.col("a"), F.col("b"), 8, most) <= most).alias("pieces")).collect()
+    assert all(r.found == r.within and r.within >= r.pieces for r in found)
+    assert {r.within for r in found} == {True, False} and sum(r.pieces for r in found) > 10
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [
         ("LICENSE", "Released under the MIT License."), ("a/b/LICENSE.txt", "Licensed under the Apache License, Version 2.0."),
