@@ -16,7 +16,7 @@ from tillsight.operators.competitors import nearby_competitors
 from tillsight.operators.conform import conform_sales, shift_dates
 from tillsight.operators.filters import filter_term
 from tillsight.operators.geo import filter_bounding_box, locate_invoices, postal_centroids, store_locations
-from tillsight.operators.invoices import product_lines, rollup_invoices
+from tillsight.operators.invoices import product_lines, rollup_export_lines, rollup_invoices
 from tillsight.operators.merchants import merchant_answer_freshness, merchant_history, parse_merchants
 from tillsight.operators.waits import average_wait, explode_queue_entries, wait_samples
 from tillsight.plans import reports
@@ -94,6 +94,22 @@ def test_eight_column_file(spark, tmp_path):
     assert df.collect()[0].country == "France"
 
 
+def test_rollup_with_one_list_for_all_fields_equals_the_plain_one(spark):
+    fields = "line_no long, invoice_no string, stock_code string, description string, quantity string, invoice_date string, unit_price string, customer_id string, country string, store_id string"
+    rows = [
+        (3, "1", "A", None, "1", "12/1/10 8:26", "2.5", "7", "France", "5"), (2, "1", None, "MUG", "2", None, "1.0", None, None, None),
+        (9, "1", "A", "MUG", "x", "12/2/10 8:26", "1.0", "8", "Spain", "6"), (4, None, None, None, None, None, None, None, None, None),
+        (5, "2", "B", "LAMP", "-1", "12/3/10 9:00", "4.0", "9", "Spain", "6"),
+    ]
+    raw = spark.createDataFrame(rows, fields)
+    plain, together = rollup_export_lines(raw), rollup_export_lines(raw, together=True)
+    assert together.schema.simpleString() == plain.schema.simpleString()
+    assert sorted(map(str, together.collect())) == sorted(map(str, plain.collect()))
+    # Each line's place is collected once, not once a field.
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (plain, together)]
+    assert [plan.count("collect_list(") for plan in plans] == [2, 1]
+
+
 def test_rollup_hand_case(invoices):
     got = by_key(invoices, "invoice_no")
     assert set(got) == {"1001", "1002", "1004", "1005", "C1003"}
