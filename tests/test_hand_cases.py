@@ -341,6 +341,12 @@ def test_a_month_holds_few_files_however_many_tasks_write(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table")).count() == 2000
 
 
+def test_tables_are_stored_with_zstd(spark, tmp_path):
+    write_table(spark.range(10), str(tmp_path / "table"))
+    files = [*(tmp_path / "table").glob("*.parquet")]
+    assert files and all(file.name.endswith(".zstd.parquet") for file in files)
+
+
 def test_competitors_across_the_meridian_and_at_one_place(spark):
     """Made-up stores: two places on both sides of 180 degrees, one far off, and rows without category or valid place."""
     rows = [
