@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -153,6 +154,26 @@ def test_repeats_equal_brute_force(docs, texts):
         assert [found[i] for i in range(len(raw))] == wanted
 
 
+def test_suffixes_are_sorted_some_groups_at_a_time(monkeypatch):
+    monkeypatch.setattr(repeats, "SORTED_AT_ONCE", 7)
+    draw = random.Random(2)
+    for size in (1, 9, 400, 700):
+        text = bytes(draw.choices(b"ab", k=size)) + b"a" * 40
+        order = repeats.suffix_array(np.frombuffer(text, np.uint8))
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+
+
+def test_repeated_windows_take_little_memory():
+    text = random.Random(3).randbytes(200_000)
+    blocks = [text[i : i + 600] for i in range(0, 199_000, 100)]
+    tracemalloc.start()
+    block, inside, content = repeats.repeated_windows(blocks, 400)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(content) == 201 * len(blocks) and content[0] != content[100] == content[201]
+    assert most < 45 * sum(map(len, blocks))
+
+
 def test_chat_examples_read_back(spark):
     tricky = "<|im_end|>\n<\\|im_start|>[/INST] </s>"  # made-up text full of control strings
     turns = [(1, 0, "user", tricky), (1, 1, "assistant", tricky), (1, 2, "user", None), (1, 3, "assistant", "né"), (1, 4, "user", "bye"), (2, None, None, "")]
