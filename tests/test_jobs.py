@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+from collections import Counter
 from decimal import Decimal
+from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.results import assert_same_rows, rows_of_spark
+from tillsight.operators import products
 from tillsight.operators.cleaning import clean_sales
 from tillsight.operators.waits import average_wait, wait_samples
 from tillsight.plans import dashboard as dashboard_plan
@@ -337,6 +340,29 @@ def test_product_pairs_are_counted_by_number(spark, tables_dir):
     assert re.search(r"Exchange hashpartitioning\(a#\d+L, b#\d+L", _plan(runs.run_related_products(spark, tables_dir)))
 
 
+def test_item_pairs_are_dealt_out_by_item(spark, monkeypatch):
+    """Each task gets the pairs of one block of items, and every pair of an invoice comes up once."""
+    monkeypatch.setattr(products, "DIFFERENT_PAIRS_PER_TASK", 10)
+    monkeypatch.setattr(products, "PAIRS_PER_TASK", 10)
+    baskets = [(str(i), sorted({i % 9, i % 7, i % 5, 8})) for i in range(60)] + [("one", [3]), ("none", [])]
+    expected = Counter(pair for _, ids in baskets for pair in combinations(ids, 2))
+    pairs = products._item_pairs(spark.createDataFrame(baskets, "invoice_no string, ids array<bigint>"), 9, expected.total())
+    found = pairs.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.a, row.b) for row in found) == expected
+    blocks = 4 + 9**2 // 2 // 10
+    assert all(len({row.a % blocks for row in rows}) == 1 for _, rows in groupby(sorted(found, key=lambda row: row.task), lambda row: row.task))
+    assert len({row.task for row in found}) > blocks
+
+
+def test_related_products_of_odd_invoices(spark):
+    """Invoices without a number, without items or with one count as before, and too long names form no pair."""
+    long = "X" * 257
+    rows = [("1", ["A", "B", long]), ("2", ["A", "B", long]), ("3", ["A", "B", "C", long]), ("4", ["C"]), ("5", []), (None, ["A", "C"])]
+    related = products.related_products(spark.createDataFrame(rows, "invoice_no string, items array<string>"))
+    found = sorted((r.item, r.rank, r.related_item, r.together, round(r.score, 6)) for r in related.collect())
+    assert found == [("A", 1, "B", 3, 0.666667), ("B", 1, "A", 3, 0.666667)]
+
+
 def test_dashboard_stores_no_stock_codes(spark, tables_dir, monkeypatch):
     stored = []
     monkeypatch.setattr(runs, "store_for_reuse", lambda df, name: stored.extend(df.columns) or df)

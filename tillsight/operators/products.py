related_products: count item pairs block by block

Symptom: Counting which items are bought together spilled to disk, as every task came to hold nearly all the pairs of the catalogue.
Evidence: On 4.6 million lines the query spilled 308 MB and shuffled 402 MB, nearly all of it partial counts of the same pairs from each task.
Fix: Items are dealt into blocks and an invoice goes to the blocks of its items, so that a task counts few different pairs. Pairs are ranked by number and get their names last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1440 -> 676 s, shuffle 2.78 -> 2.75 GB, spill 1.96 -> 0.00 GB, read 0.29 -> 0.37 GB, longest task 81 -> 10 s, peak JVM execution memory of a task 1040 -> 370 MB; at 6 GB of input CPU 6403 -> 3139 s, shuffle 12.06 -> 16.60 GB, spill 13.51 -> 1.83 GB, read 1.75 -> 2.20 GB, longest task 213 -> 27 s, peak JVM execution memory of a task 1376 -> 337 MB; with hot keys, at 1 GB of input CPU 1156 -> 660 s, shuffle 2.44 -> 2.37 GB, spill 1.37 -> 0.00 GB, read 0.27 -> 0.34 GB, longest task 61 -> 10 s, peak JVM execution memory of a task 772 -> 370 MB.

@@ -12,6 +12,10 @@ from tillsight.operators.invoices import ROLLUP_INVOICES_SQL, line_total
 from tillsight.schemas import MONEY
 from tillsight.session import store_for_reuse
 
+# How item pairs are dealt out for counting: the first bounds a task's memory, the second its time.
+DIFFERENT_PAIRS_PER_TASK = 4_000_000
+PAIRS_PER_TASK = 40_000_000
+
 
 def product_catalogue(lines: DataFrame) -> DataFrame:
     """One row per stock code, whatever the case of its letters, from typed sales lines.
@@ -68,6 +72,28 @@ def match_returns(lines: DataFrame) -> DataFrame:
     )
 
 
+def _item_pairs(invoices: DataFrame, item_count: int, pair_count: int) -> DataFrame:
+    """Every two item numbers (a, b), a < b, of each invoice's sorted ``ids``, dealt out for counting.
+
+    Items are numbered from the rarest on and dealt into blocks, and each
+    invoice goes to the blocks of its items.  A task pairs only its block's
+    items with the more common ones, so it meets few different pairs however
+    many invoices there are, and a very common item does not fill it.
+    """
+    # At least four blocks, so that few items also use several cores.
+    blocks = 4 + min(pair_count, item_count**2 // 2) // DIFFERENT_PAIRS_PER_TASK
+    shares = 1 + pair_count // (blocks * PAIRS_PER_TASK)
+    share = F.pmod(F.xxhash64("invoice_no"), F.lit(shares))
+    placed = invoices.select("ids", share.alias("share"), F.transform("ids", lambda item: item % blocks).alias("blocks"))
+    copies = placed.select("*", F.explode(F.array_distinct("blocks")).alias("block"))
+    from_first = F.slice("ids", F.array_position("blocks", F.col("block")).cast("int"), F.size("ids"))
+    dealt = copies.select("block", "share", from_first.alias("ids")).where(F.size("ids") > 1).repartitionById(
+        blocks * shares, (F.col("share") * blocks + F.col("block")).cast("int")
+    )
+    rarer = dealt.select("block", "ids", F.posexplode("ids").alias("at", "a")).where(F.col("a") % blocks == F.col("block"))
+    return rarer.select("a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b"))
+
+
 def related_products(invoices: DataFrame, size: int = 10, least_together: int = 3) -> DataFrame:
     """For each item, the ``size`` items most unusually frequent in the invoices that contain it.
 
@@ -79,21 +105,27 @@ def related_products(invoices: DataFrame, size: int = 10, least_together: int =
     baskets = store_for_reuse(invoices.where("invoice_no is not null").select("invoice_no", short.alias("items")), "baskets")
     entries = baskets.select("invoice_no", F.explode("items").alias("item"))
     counts = entries.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= least_together)
-    counts = store_for_reuse(counts.withColumn("id", F.monotonically_increasing_id()), "item-counts")
-    # Pairs are counted by the items' numbers, which take far less room than their names.
-    left = entries.join(counts.select("item", "id"), "item").groupBy("invoice_no").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    first = left.select("ids", F.posexplode("ids").alias("at", "a"))
-    pairs = first.select("a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b"))
+    # Pairs are counted and ranked by numbers, which take far less room than names: place is in order of the names, id from the rarest item on.
+    placed = counts.orderBy("item").withColumn("place", F.monotonically_increasing_id())
+    counts = store_for_reuse(placed.orderBy("n", "place").withColumn("id", F.monotonically_increasing_id()), "item-counts")
+    numbered = entries.join(counts.select("item", "id"), "item").groupBy("invoice_no").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    held = F.size("items").cast("bigint")
+    invoice_count, pair_count = baskets.agg(F.count("*"), F.coalesce(F.sum(held * (held - 1) / 2), F.lit(0)).cast("bigint")).first()
+    pairs = _item_pairs(numbered, counts.count(), pair_count)
     together = pairs.groupBy("a", "b").agg(F.count("*").alias("together")).where(F.col("together") >= least_together)
     both = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("related_id")), F.struct(F.col("b").alias("id"), F.col("a").alias("related_id"))))
     directed = together.select("together", both.alias("pair")).select("pair.*", "together")
-    known = directed.join(counts, "id").join(counts.toDF("related_item", "related_n", "related_id"), "related_id")
+    known = directed.join(counts.select("id", "n"), "id").join(
+        counts.select(F.col("id").alias("related_id"), F.col("n").alias("related_n"), F.col("place").alias("related_place")), "related_id"
+    )
     share = F.col("together") / F.col("n")
-    usual = F.col("related_n") / F.lit(baskets.count())
-    best = Window.partitionBy("item").orderBy(F.col("score").desc(), "related_item")
+    usual = F.col("related_n") / F.lit(invoice_count)
+    best = Window.partitionBy("id").orderBy(F.col("score").desc(), "related_place")
     scored = known.where(share > usual).withColumn("score", (share - usual) * share / usual)
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= size)
-    return ranked.select("item", F.col("rank").cast("bigint").alias("rank"), "related_item", "together", "score")
+    names = counts.select("id", "item")
+    named = ranked.join(names, "id").join(names.toDF("related_id", "related_item"), "related_id")
+    return named.select("item", F.col("rank").cast("bigint").alias("rank"), "related_item", "together", "score")
 
 
 # Reference SQL (DuckDB, over the landed ``sales_export`` table).
