@@ -368,3 +368,14 @@ def test_dashboard_stores_no_stock_codes(spark, tables_dir, monkeypatch):
     monkeypatch.setattr(runs, "store_for_reuse", lambda df, name: stored.extend(df.columns) or df)
     runs.run_dashboard(spark, tables_dir)
     assert "items" in stored and "stock_codes" not in stored
+
+
+def test_dashboard_looks_stores_up_after_storing_invoices(spark, tables_dir, monkeypatch):
+    """Item lists do not go through the join with the stores, and the map panel stays the same."""
+    stored, store = [], runs.store_for_reuse
+    monkeypatch.setattr(runs, "store_for_reuse", lambda df, name: stored.extend(df.columns) or store(df, name))
+    board = runs.run_dashboard(spark, tables_dir)
+    assert {"items", "store_id"} <= {*stored} and not {"merchant", "lat", "country"} & {*stored}
+    cells = board.where("panel = 'merchant_locations'").select("key", "value")
+    alone = reports.merchant_locations(runs.Workspace(spark, tables_dir).located).select("cell", F.col("invoices").cast("double"))
+    assert_same_rows(rows_of_spark(cells), rows_of_spark(alone), "map panel")
